@@ -158,4 +158,3 @@ def create_table_statement(table_name: Column, columns: Column) -> Column:
     return F.concat(F.lit("CREATE TABLE IF NOT EXISTS "), table_name, F.lit(" ("), cols, F.lit(");"))
 
 
-__all__ = ["COMPAT_TEMPLATES", "SAFE_TEMPLATES", "render_statements", "unsafe_flags", "config"]
