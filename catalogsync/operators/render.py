@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from catalogsync import config
 from catalogsync.functions import text
+from catalogsync.functions.reuse import per_application
 
 # The source tool's statement text per form. {c}, {s}, {t}, {col} are names, {L} the quoted
 # label list, {e} the endorsement, {K} the escaped classification list, {d} the description.
@@ -88,6 +89,7 @@ def _by_form(templates: dict[str, str], fields: dict[str, Column]) -> Column:
     return expr
 
 
+@per_application
 def safe_statement() -> Column:
     """Statement of each action row in the safe dialect."""
     keys = F.col("tag_keys")
@@ -104,6 +106,7 @@ def safe_statement() -> Column:
     return _by_form(SAFE_TEMPLATES, fields)
 
 
+@per_application
 def compat_statement() -> Column:
     """Statement of each action row exactly as the source tool prints it."""
     keys = F.col("tag_keys")

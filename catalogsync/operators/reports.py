@@ -18,9 +18,8 @@ from catalogsync.operators.dictionary import classification_dictionary
 def entity_objects(table: DataFrame, planned_only: bool) -> DataFrame:
     """Objects of the per-entity table, one row per (level, guid): entity objects come once
     per document; a column guid referenced from several documents keeps one of its rows."""
-    src = table.where(F.col("planned") if planned_only else F.col("extracted"))
-    objs = src.select(F.inline("objects"))
-    return objs.dropDuplicates(["level", "guid"])
+    objs = F.when(F.col("planned"), F.col("objects")) if planned_only else F.col("objects")
+    return table.select(F.inline(objs)).dropDuplicates(["level", "guid"])
 
 
 def classification_usage(table: DataFrame, typedefs: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def classification_usage(table: DataFrame, typedefs: DataFrame) -> DataFrame:
 
 def unused_classifications(table: DataFrame, typedefs: DataFrame) -> DataFrame:
     """Definitions that no extracted object uses."""
-    objs = table.where(F.col("extracted")).select(F.inline("objects"))
+    objs = table.select(F.inline("objects"))
     used = objs.select(F.explode("items").alias("x")).select(F.col("x.type_name").alias("name")).distinct()
     return classification_dictionary(typedefs).join(used, "name", "left_anti").select(
         "name", "def_pos", "display_name")
@@ -53,8 +52,8 @@ def endorsement_summary(actions: DataFrame) -> DataFrame:
 
 def label_frequency(table: DataFrame) -> DataFrame:
     """Per exact label text: objects carrying it and list entries."""
-    objs = table.where(F.col("planned")).select(F.get("objects", 0).alias("o")).select(
-        F.col("o.guid").alias("guid"), F.col("o.labels").alias("labels")).dropDuplicates(["guid"])
+    first = F.slice(F.when(F.col("planned"), F.col("objects")), 1, 1)
+    objs = table.select(F.inline(first)).select("guid", "labels").dropDuplicates(["guid"])
     entries = objs.select("guid", F.explode("labels").alias("label"))
     return entries.groupBy("label").agg(F.count_distinct("guid").alias("n_objects"),
                                         F.count(F.lit(1)).alias("n_occurrences"))
