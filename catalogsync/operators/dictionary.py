@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from catalogsync import config
 from catalogsync.functions import text
+from catalogsync.functions.sqltext import sql_beside
+
+# DuckDB statements of the dictionary jobs.
+CLASSIFICATION_DICTIONARY_SQL = sql_beside(__file__, "classification_dictionary")
+ESCAPE_LITERALS_SQL = sql_beside(__file__, "escape_literals")
+SLUGIFY_NAMES_SQL = sql_beside(__file__, "slugify_names")
 
 
 def classification_dictionary(typedefs: DataFrame) -> DataFrame:

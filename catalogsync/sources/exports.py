@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalogsync import config, schemas
+from catalogsync.functions.sqltext import sql_beside
+
+# DuckDB statement of the classification-definition reader.
+READ_TYPEDEFS_SQL = sql_beside(__file__, "read_typedefs")
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
