@@ -81,6 +81,6 @@ def predict(model: DataFrame, columns: DataFrame, fallback: DataFrame) -> DataFr
 
 def suggest_column_classifications(table: DataFrame) -> DataFrame:
     """A suggestion for every column without an ordinary classification."""
-    cols = labelled_columns(table)
+    cols = labelled_columns(table).persist()
     model = train(cols)
     return predict(model, cols.where(~F.col("classified")), most_frequent_label(cols))
