@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogsync.functions import text
+from catalogsync.functions.arrays import inline_rows
 from catalogsync.operators import render
 from catalogsync.operators.dictionary import classification_dictionary
 
@@ -19,7 +20,7 @@ def entity_objects(table: DataFrame, planned_only: bool) -> DataFrame:
     """Objects of the per-entity table, one row per (level, guid): entity objects come once
     per document; a column guid referenced from several documents keeps one of its rows."""
     objs = F.when(F.col("planned"), F.col("objects")) if planned_only else F.col("objects")
-    return table.select(F.inline(objs)).dropDuplicates(["level", "guid"])
+    return inline_rows(table, objs, "level").dropDuplicates(["level", "guid"])
 
 
 def classification_usage(table: DataFrame, typedefs: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def classification_usage(table: DataFrame, typedefs: DataFrame) -> DataFrame:
 
 def unused_classifications(table: DataFrame, typedefs: DataFrame) -> DataFrame:
     """Definitions that no extracted object uses."""
-    objs = table.select(F.inline("objects"))
+    objs = inline_rows(table, "objects", "level")
     used = objs.select(F.explode("items").alias("x")).select(F.col("x.type_name").alias("name")).distinct()
     return classification_dictionary(typedefs).join(used, "name", "left_anti").select(
         "name", "def_pos", "display_name")
@@ -53,7 +54,7 @@ def endorsement_summary(actions: DataFrame) -> DataFrame:
 def label_frequency(table: DataFrame) -> DataFrame:
     """Per exact label text: objects carrying it and list entries."""
     first = F.slice(F.when(F.col("planned"), F.col("objects")), 1, 1)
-    objs = table.select(F.inline(first)).select("guid", "labels").dropDuplicates(["guid"])
+    objs = inline_rows(table, first, "level").select("guid", "labels").dropDuplicates(["guid"])
     entries = objs.select("guid", F.explode("labels").alias("label"))
     return entries.groupBy("label").agg(F.count_distinct("guid").alias("n_objects"),
                                         F.count(F.lit(1)).alias("n_occurrences"))
