@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "line_no",
                 within: str | None = None) -> DataFrame:
-    """Add a 1-based position of each row in the total order ``order``.
+    """Add a 1-based position of each row in the total order ``order`` (an empty ``order``
+    keeps the DataFrame's own partition order, as for the lines of one file).
 
     The rows are range-partitioned and sorted in parallel, materialised with a reliable
     checkpoint (so every use sees the same partitions), counted per partition, and each row
@@ -21,7 +22,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "line_
     still in the global order.
     """
     tmp_p, tmp_i = "_number_part", "_number_idx"
-    ordered = (df.orderBy(*order)
+    ordered = ((df.orderBy(*order) if order else df)
                .withColumn(tmp_p, F.spark_partition_id())
                .withColumn(tmp_i, F.monotonically_increasing_id()
                            - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
