@@ -108,3 +108,19 @@ def name_collisions(actions: DataFrame) -> DataFrame:
 
 def statement_counts_by_form(actions: DataFrame) -> DataFrame:
     return actions.groupBy("form").agg(F.count(F.lit(1)).alias("n"))
+
+
+def label_variants(table: DataFrame) -> DataFrame:
+    """Labels that differ only in case or surrounding white space: per normalised form
+    (lower-cased, trimmed), the distinct spellings in use and the objects carrying each form.
+    Each spelling would become a separate target tag."""
+    first = F.slice(F.when(F.col("planned"), F.col("objects")), 1, 1)
+    objs = inline_rows(table, first, "level").select("guid", "labels").dropDuplicates(["guid"])
+    entries = objs.select("guid", F.explode("labels").alias("label")).where(F.col("label").isNotNull())
+    norm = F.lower(F.trim(F.col("label")))
+    return (entries.groupBy(norm.alias("normalized"))
+            .agg(F.sort_array(F.collect_set("label")).alias("spellings"),
+                 F.count_distinct("guid").alias("n_objects"))
+            .where(F.size("spellings") > 1)
+            .select("normalized", F.size("spellings").alias("n_spellings"), "spellings", "n_objects"))
+
