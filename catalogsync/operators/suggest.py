@@ -71,8 +71,8 @@ def predict(model: DataFrame, columns: DataFrame, fallback: DataFrame) -> DataFr
     scored = feats.join(model, "feature", "left")
     best = scored.groupBy("guid").agg(
         F.max_by(F.struct("label", "score"), F.struct(F.coalesce("score", F.lit(-1.0)), "label")).alias("b"))
-    fb_label = fallback.select("label").scalar()
-    fb_score = fallback.select("score").scalar()
+    fb = fallback.select(F.struct("label", "score").alias("fb")).scalar()
+    fb_label, fb_score = fb["label"], fb["score"]
     return columns.select("guid", "column_name").join(best, "guid").select(
         "guid", "column_name",
         F.coalesce(F.col("b.label"), fb_label).alias("suggested"),
@@ -81,6 +81,8 @@ def predict(model: DataFrame, columns: DataFrame, fallback: DataFrame) -> DataFr
 
 def suggest_column_classifications(table: DataFrame) -> DataFrame:
     """A suggestion for every column without an ordinary classification."""
-    cols = labelled_columns(table).persist()
+    # Training, prediction and the fallback all read the columns: materialise them once in the
+    # session's checkpoint folder (reliable storage, no cached blocks left behind).
+    cols = labelled_columns(table).checkpoint(eager=True)
     model = train(cols)
     return predict(model, cols.where(~F.col("classified")), most_frequent_label(cols))
