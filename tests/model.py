@@ -78,9 +78,10 @@ def _get(d, *path):
     return d
 
 
-def migrate(hits, dumps, typedefs):
+def migrate(hits, dumps, typedefs, objects=None):
     """Returns (actions, rejects, unsupported) for hits (hit_pos, id, qualifiedName, entityType),
-    dumps (id, body) and typedefs rows. An action is a dict with the plan columns."""
+    dumps (id, body) and typedefs rows. An action is a dict with the plan columns. When
+    ``objects`` is a list, every extracted object (rejected hits included) is appended to it."""
     d = dictionary(typedefs)
     bodies = {}
     for i, body in dumps:
@@ -122,7 +123,9 @@ def migrate(hits, dumps, typedefs):
                 if isinstance(ent, dict) and ent.get("typeName") == COL and ent.get("guid") == g:
                     ccls = [c.get("typeName") for c in (ent.get("classifications") or [])]
                     columns.append((pos, g, _get(ent, "attributes", "name"),
-                                    strip(_get(ent, "attributes", "userDescription")), ccls))
+                                    strip(_get(ent, "attributes", "userDescription")), ccls,
+                                    _get(ent, "attributes", "data_type"), _get(ent, "attributes", "length")))
+        n_refs = len(refs)
         reasons = set()
         if name is None or (level == "schema" and parent is None):
             reasons.add("MISSING_NAME")
@@ -131,12 +134,28 @@ def migrate(hits, dumps, typedefs):
         if level == "table" and any(g is None or g not in referred for g in refs):
             reasons.add("DANGLING_COLUMN")
         used = [t for t, _ in cls if t != END] + [t for c in columns for t in c[4] if t != END]
+        if objects is not None:
+            base = dict(hit_pos=hit_pos, catalog_name=cat, schema_name=sch, table_name=tab)
+            objects.append(dict(base, column_pos=-1, guid=hid, level=level, column_name=None, description=desc,
+                                labels=tuple(labels), cls=tuple(cls), data_type=None, length=None, n_refs=n_refs,
+                                user_description=_get(e, "attributes", "userDescription"), reasons=None))
+            for pos, g, cname, cdesc, ccls, dtype, length in columns:
+                objects.append(dict(base, column_pos=pos, guid=g, level="column", column_name=cname,
+                                    description=cdesc, labels=(), cls=tuple((t, "Certified" if t == END else None)
+                                                                           for t in ccls),
+                                    data_type=dtype, length=length, n_refs=None, reasons=None))
+            first_new = len(objects) - len(columns) - 1
+        else:
+            first_new = None
         if any(t not in d for t in used):
             reasons.add("UNKNOWN_CLASSIFICATION")
         if any(t in d and d[t][1] is None for t in used):
             reasons.add("MISSING_DISPLAY_NAME")
         if any(t == END and v is None for t, v in cls):
             reasons.add("MISSING_ENDORSEMENT")
+        if objects is not None:
+            for o in objects[first_new:]:
+                o["planned"] = not reasons
         if reasons:
             rejects.extend((hit_pos, hid, r) for r in reasons)
             continue
@@ -161,7 +180,7 @@ def migrate(hits, dumps, typedefs):
                 act(p, s, -1, i, f, hid, level, None, [v], None)
         p, s, f = slots["K"]
         act(p, s, -1, 0, f, hid, level, None, ["classifications"], value)
-        for pos, g, cname, cdesc, ccls in columns:
+        for pos, g, cname, cdesc, ccls, _dtype, _length in columns:
             if ccls:
                 for i, t in enumerate(ccls):
                     if t == END:
