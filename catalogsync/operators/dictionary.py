@@ -33,10 +33,6 @@ def classification_dictionary(typedefs: DataFrame) -> DataFrame:
             .select("name", "d.def_pos", "d.display_name"))
 
 
-def defined_names(typedefs: DataFrame) -> DataFrame:
-    return classification_dictionary(typedefs).select("name")
-
-
 def slugify_names(typedefs: DataFrame) -> DataFrame:
     """Tag-safe identifiers for every display name."""
     d = classification_dictionary(typedefs).where(F.col("display_name").isNotNull())

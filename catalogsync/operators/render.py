@@ -13,7 +13,6 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogsync import config
 from catalogsync.functions import text
 from catalogsync.functions.reuse import per_application
 
@@ -58,11 +57,9 @@ SAFE_TEMPLATES = {
 }
 
 TAG_FORMS = ("D1", "D3", "D4", "S2", "S3", "S4", "T1", "T2", "T3", "C1", "C2")
-LABEL_FORMS = ("D1", "S2", "T1")
 ENDORSEMENT_FORMS = ("D3", "S3", "T2", "C1")
 CLASSIFICATION_FORMS = ("D4", "S4", "T3", "C2")
 COMMENT_FORMS = ("D2", "S1", "T4", "C3")
-ALL_FORMS = tuple(COMPAT_TEMPLATES)
 
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
