@@ -78,7 +78,7 @@ def _get(d, *path):
     return d
 
 
-def migrate(hits, dumps, typedefs, objects=None):
+def migrate(hits, dumps, typedefs, objects=None, check_dangling=True):
     """Returns (actions, rejects, unsupported) for hits (hit_pos, id, qualifiedName, entityType),
     dumps (id, body) and typedefs rows. An action is a dict with the plan columns. When
     ``objects`` is a list, every extracted object (rejected hits included) is appended to it."""
@@ -131,7 +131,7 @@ def migrate(hits, dumps, typedefs, objects=None):
             reasons.add("MISSING_NAME")
         if level == "table" and (qn is None or len(qn.split("/")) < 3):
             reasons.add("BAD_QUALIFIED_NAME")
-        if level == "table" and any(g is None or g not in referred for g in refs):
+        if check_dangling and level == "table" and any(g is None or g not in referred for g in refs):
             reasons.add("DANGLING_COLUMN")
         used = [t for t, _ in cls if t != END] + [t for c in columns for t in c[4] if t != END]
         if objects is not None:
