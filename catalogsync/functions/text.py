@@ -41,7 +41,7 @@ def slugify(c: Column | str) -> Column:
 
 
 def escape_compat(c: Column | str) -> Column:
-    """The source tool's escaping: each ' becomes \\' and nothing else changes."""
+    """Compat escaping: each ' becomes \\' and nothing else changes."""
     return F.replace(_col(c), F.lit("'"), F.lit("\\'"))
 
 

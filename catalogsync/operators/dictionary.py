@@ -40,7 +40,7 @@ def slugify_names(typedefs: DataFrame) -> DataFrame:
 
 
 def escape_literals(typedefs: DataFrame) -> DataFrame:
-    """Display names escaped for SQL literals: the source tool's way and the safe way."""
+    """Display names escaped for SQL literals: the compat way and the safe way."""
     d = classification_dictionary(typedefs).where(F.col("display_name").isNotNull())
     return d.select("name", "display_name",
                     text.escape_compat("display_name").alias("compat"),

@@ -2,8 +2,9 @@
 
 ``safe`` (the default) quotes every name part with backticks and every literal with single
 quotes, escaping backslash, quote, line breaks and ``${``; the S1, T4 and C3 statements run on
-stock Spark SQL and set exactly the raw value. ``compat`` reproduces the source tool's text
-byte for byte -- raw values, its quote marks, its missing semicolons -- for parity checks.
+stock Spark SQL and set exactly the raw value. ``compat`` is the classic statement
+text byte for byte -- raw values, mixed quote marks, no closing ';' on two schema forms -- for
+parity checks against scripts produced in that format.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from catalogsync.functions import text
 from catalogsync.functions.reuse import per_application
 
-# The source tool's statement text per form. {c}, {s}, {t}, {col} are names, {L} the quoted
+# The classic (compat) statement text per form. {c}, {s}, {t}, {col} are names, {L} the quoted
 # label list, {e} the endorsement, {K} the escaped classification list, {d} the description.
 COMPAT_TEMPLATES = {
     "D1": "ALTER CATALOG {c} SET TAGS ({L});",
@@ -105,7 +106,7 @@ def safe_statement() -> Column:
 
 @per_application
 def compat_statement() -> Column:
-    """Statement of each action row exactly as the source tool prints it."""
+    """Statement of each action row in the classic (compat) text."""
     keys = F.col("tag_keys")
     fields = {
         "c": F.col("catalog_name"), "s": F.col("schema_name"), "t": F.col("table_name"),
@@ -152,7 +153,7 @@ def is_form(forms: tuple[str, ...]) -> Column:
 
 def create_table_statement(table_name: Column, columns: Column) -> Column:
     """``CREATE TABLE IF NOT EXISTS t (a type, b type);`` from ordered (name, type) structs,
-    with the bare table name and the type mapping of the source tool."""
+    with the bare table name; only exactly 'varchar' is renamed (to 'string')."""
     cols = F.array_join(F.transform(columns, lambda c: F.concat(
         c["column_name"], F.lit(" "), text.map_column_type(c["data_type"]))), ", ")
     return F.concat(F.lit("CREATE TABLE IF NOT EXISTS "), table_name, F.lit(" ("), cols, F.lit(");"))
