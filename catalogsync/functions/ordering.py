@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogsync.functions.storage import checkpoint_root
+
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "line_no",
                 within: str | None = None) -> DataFrame:
@@ -21,6 +23,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "line_
     With ``within``, positions restart at 1 for each value of that column (NULL is a group),
     still in the global order.
     """
+    checkpoint_root(df.sparkSession)
     tmp_p, tmp_i = "_number_part", "_number_idx"
     ordered = ((df.orderBy(*order) if order else df)
                .withColumn(tmp_p, F.spark_partition_id())

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogsync.functions.storage import checkpoint_root
 from catalogsync.operators.reports import entity_objects
 
 # Pseudo-count that shrinks the share of rarely seen features.
@@ -83,6 +84,7 @@ def suggest_column_classifications(table: DataFrame) -> DataFrame:
     """A suggestion for every column without an ordinary classification."""
     # Training, prediction and the fallback all read the columns: materialise them once in the
     # session's checkpoint folder (reliable storage, no cached blocks left behind).
+    checkpoint_root(table.sparkSession)
     cols = labelled_columns(table).checkpoint(eager=True)
     model = train(cols)
     return predict(model, cols.where(~F.col("classified")), most_frequent_label(cols))
