@@ -1,8 +1,8 @@
 WITH d AS (SELECT DISTINCT id, body FROM dumps),
 p AS (SELECT id, body FROM d
-      WHERE coalesce(json_valid(body) AND json_type(body, '$.entities') = 'ARRAY'
-                     AND json_array_length(body, '$.entities') >= 1
-                     AND json_type(body, '$.entities[0]') = 'OBJECT', false)
+      WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.entities') = 'ARRAY'
+                          AND json_array_length(body, '$.entities') >= 1
+                          AND json_type(body, '$.entities[0]') = 'OBJECT' END, false)
         AND json_extract_string(body, '$.entities[0].typeName') = 'azure_synapse_dedicated_sql_table'),
 t AS (SELECT h.hit_pos, p.body, json_extract_string(p.body, '$.entities[0].attributes.name') AS table_name,
              coalesce(json_extract_string(p.body, '$.entities[0].relationshipAttributes.columns[*].guid'), []) AS refs

@@ -1,9 +1,9 @@
 WITH s AS (
 WITH d AS (SELECT DISTINCT id, body FROM dumps),
 p AS (SELECT id, body, json_extract_string(body, '$.entities[0].typeName') AS type_name FROM d
-      WHERE coalesce(json_valid(body) AND json_type(body, '$.entities') = 'ARRAY'
-                     AND json_array_length(body, '$.entities') >= 1
-                     AND json_type(body, '$.entities[0]') = 'OBJECT', false)),
+      WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.entities') = 'ARRAY'
+                          AND json_array_length(body, '$.entities') >= 1
+                          AND json_type(body, '$.entities[0]') = 'OBJECT' END, false)),
 ent AS (SELECT h.hit_pos, h.entityType, p.body,
                json_extract(p.body, '$.entities[0].classifications') AS cls
         FROM hits h JOIN p ON h.id = p.id
