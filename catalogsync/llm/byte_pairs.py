@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 import regex
 import tiktoken
 
@@ -68,7 +68,7 @@ class UnitIds(dict):
     each Python worker, which keeps what it learns from task to task."""
 
     #: Units remembered, and the longest of them.
-    kept, kept_length = 400_000, 64
+    kept, kept_length = 1_000_000, 64
 
     def __init__(self, file: TokenizerFile):
         super().__init__()
@@ -97,7 +97,8 @@ class UnitIds(dict):
         return ids
 
     def ordinary(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        ids = self.encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> bytes:
         """All ids of a text; strings of special tokens become these tokens."""
@@ -110,7 +111,7 @@ class UnitIds(dict):
         return b"".join([*out, self.ordinary(first), *map(self.__getitem__, rest)])
 
     def special_id(self, name: str) -> bytes:
-        return np.array([self.encoding.encode_single_token(name)], "<u4").tobytes()
+        return struct.pack("<I", self.encoding.encode_single_token(name))
 
 
 def split(text: str) -> tuple[str, list[str]]:
