@@ -156,11 +156,12 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     shared = (sizes.where((F.col("n") >= LEAST_SHARED) & F.col("page_id").isNotNull()).groupBy("digest")
               .agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("low")).where("low < refers_to"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    # One key for the exchange into archives and the join: payloads then move only once.
+    # Both sides are dealt out alike by one key, so payloads move only once.
+    n = int(total // archive_bytes + 1)
     key = F.concat_ws(":", "digest", "page_id").alias("key")
     revisits = (sizes.join(shared.select("digest", "refers_to"), "digest").where("page_id < refers_to")
-                .select(key, "refers_to").distinct())
-    rows = rows.select("*", key).repartition(int(total // archive_bytes + 1), "key").join(revisits, "key", "left")
+                .select(key, "refers_to").distinct().repartition(n, "key"))
+    rows = rows.select("*", key).repartition(n, "key").join(revisits, "key", "left")
     schema = pa.schema([("value", pa.binary())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
