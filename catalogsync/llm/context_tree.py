@@ -36,7 +36,7 @@ END = 0xFF  # never part of UTF-8: marks the end of a text and fills the context
 #: Slots of the table of frequent strings, frequent words, and strings folded in one task.
 SLOT_BITS, WORDS, FOLDED = 22, 100_000, 400_000
 #: Bytes of text worked on at once, and counts held by a task before it passes them on.
-CHUNK, HELD = 4 << 20, 6_000_000
+CHUNK, HELD = 2 << 20, 3_000_000
 END_WORD = b""  # no word is empty
 
 
