@@ -146,7 +146,7 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size) -> Iterator[pa.Reco
 
 def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES,
                    id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> None:
-    """Write ``pages`` as archives of about ``archive_bytes`` of payload each into ``folder``, which
+    """Write ``pages`` as archives of ``archive_bytes`` of payload or less on average into ``folder``, which
     must not exist yet. Payloads are compared by digest and moved between executors once."""
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
@@ -157,7 +157,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
               .agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("low")).where("low < refers_to"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
     # Both sides are dealt out alike by one key, so payloads move only once.
-    n = int(total // archive_bytes + 1)
+    # With fewer partitions than the session's, the join would deal them out again.
+    n = max(int(total // archive_bytes + 1), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key = F.concat_ws(":", "digest", "page_id").alias("key")
     revisits = (sizes.join(shared.select("digest", "refers_to"), "digest").where("page_id < refers_to")
                 .select(key, "refers_to").distinct().repartition(n, "key"))
