@@ -93,7 +93,7 @@ def _evidence(model: Model, spans: list, n_tokens: int) -> float:
     return sum(max(0.0, -model.log_expected(s, n_tokens)) for _, _, s in spans)
 
 
-def _counts(train: DataFrame, toxic: str) -> DataFrame:
+def _counts(train: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, list[int]] = {}
         for b in batches:
@@ -104,7 +104,7 @@ def _counts(train: DataFrame, toxic: str) -> DataFrame:
             [pa.array(seen.keys(), pa.string()), *(pa.array((v[k] for v in seen.values()), pa.int64()) for k in (0, 1))],
             ["token", "clean", "toxic"])
 
-    return (train.select("text", F.col(toxic).cast("int").alias("label")).distinct()
+    return (train.select("text", F.col("toxic").cast("int").alias("label"))
             .mapInArrow(rows, "token string, clean long, toxic long")
             .groupBy("token").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
 
@@ -132,9 +132,10 @@ def fit(docs: DataFrame, labels: DataFrame, use: Column | None = None, toxic: st
               .where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()))
     chosen = (chosen if use is None else chosen.where(use)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     train = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-             .join(chosen, "doc_id").select("text", "toxic").persist())
+             .join(F.broadcast(chosen), "doc_id").persist())  # at most ``rows`` ids and labels
     try:
-        weights = _log_odds(_counts(train, "toxic"))
+        once = train.groupBy(F.xxhash64("text"), "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        weights = _log_odds(_counts(train.join(F.broadcast(once), "doc_id", "left_semi")))
 
         def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
