@@ -70,21 +70,23 @@ def _removed(text: Column, characters: str) -> Column:
     return (F.char_length(text) - F.char_length(F.translate(text, characters, ""))).cast("long")
 
 
-def build_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, the measurements and ``failures``, the bits of failed rules.
+def build_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: bool = False) -> DataFrame:
+    """One row per document: its id, the measurements and ``failures``, the bits of failed rules;
+    with ``keep`` also ``document``, the row of ``docs``, so that filtering needs no join.
 
     Repeated windows are found inside the row: each window of three words becomes one number
     holding its hash above its position, the numbers are sorted, and neighbours with equal hashes
     are repeats. That takes n log n steps for n words and moves no text between executors.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    df = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
+    kept = ["document"] * keep
+    df = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), *[F.struct("*").alias("document")] * keep)
     df = df.select(
-        "doc_id", "text",
+        "doc_id", "text", *kept,
         F.array_remove(F.split("text", WORD_BREAK), "").alias("words"),
         F.filter(F.split("text", "\n", -1), lambda x: F.translate(x, SPACE, "") != "").alias("lines"))
     df = df.select(
-        "doc_id",
+        "doc_id", *kept,
         F.size("words").cast("long").alias("n_words"),
         (F.char_length("text") - _removed(F.col("text"), SPACE)).cast("long").alias("word_chars"),
         _removed(F.col("text"), SYMBOLS).alias("n_symbols"),
@@ -108,7 +110,9 @@ def build_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                   0L, (a, x) -> a + x)"""))
     df = df.drop("bits", "windows", "places", "repeats")
     failures = " | ".join(f"if({r.fails}, {1 << i}L, 0L)" for i, r in enumerate(RULES))
-    return df.withColumn("failures", F.expr(failures))
+    # Filters on the result stay above this step; pushed below, they would evaluate it all again.
+    row = F.explode(F.array(F.struct("*", F.expr(failures).alias("failures")))).alias("row")
+    return df.select(row).select("row.*")
 
 
 def passes(policy: Policy, failures: Column | str = "failures") -> Column:

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 TRAIN_ROWS = 40_000
 TERMS = 20_000
@@ -178,9 +179,11 @@ def _calibrate(weights: dict[str, float], seen: list) -> Model:
     return Model(weights, decay, rate, float(max(beta[0], 0.0)), float(beta[1]))
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", keep: bool = False) -> DataFrame:
     """Per document: ``doc_id``, ``score`` (0 to 1) and ``passages``, the significant segments as
-    token positions with their score and the number expected by chance."""
+    token positions with their score and the number expected by chance; with ``keep`` also
+    ``document``, the row of ``docs``, so that filtering needs no join."""
+    kept = ["document"] * keep
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -193,9 +196,11 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                               if (v := math.exp(model.log_expected(x, len(tokens)))) < 1])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64()), ("expected", pa.float64())]))
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(model.probability(np.array(evidence, float))), pa.array(spans, kind)],
-                ["doc_id", "score", "passages"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        rows, f"doc_id {kind}, score double, passages {SPANS}")
+                [b.column(0), pa.array(model.probability(np.array(evidence, float))), pa.array(spans, kind), *b.columns[2:]],
+                ["doc_id", "score", "passages", *kept])
+
+    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                         *[F.struct("*").alias("document")] * keep)
+    schema = StructType([source.schema["doc_id"], StructField("score", DoubleType()),
+                         StructField("passages", DataType.fromDDL(SPANS)), *(source.schema[c] for c in kept)])
+    return source.mapInArrow(rows, schema)

@@ -20,28 +20,25 @@ from catalogsync.llm import packing, quality_rules, simhash_dedup, source_mixing
 from catalogsync.llm.jobs import tokenizer_path
 
 
-def _matching(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents named in ``ids``; one without an id goes if ``ids`` has no null."""
-    named = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-
-
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    ledger = quality_rules.build_ledger(docs)
-    return _matching(docs, ledger.where(quality_rules.passes(quality_rules.POLICIES["v1"])))
+    ledger = quality_rules.build_ledger(docs, keep=True)
+    return ledger.where(quality_rules.passes(quality_rules.POLICIES["v1"])).select("document.*")
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxic_segments.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _matching(docs, toxic_segments.score(docs, model).where("score < 0.5"))
+    return toxic_segments.score(docs, model, keep=True).where("score < 0.5").select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies. A document without an
+    id can't be named as another's copy and stays."""
     groups = simhash_dedup.near_duplicates(docs, shingle=3, distance=2)
-    return _matching(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))).dropDuplicates(["doc_id"])
+    first = groups.where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(
+        docs.where("doc_id IS NULL"))
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
