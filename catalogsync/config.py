@@ -48,5 +48,5 @@ MISSING_ENDORSEMENT = "MISSING_ENDORSEMENT"
 # Column order of an object name, from the top of the hierarchy down.
 NAME_COLUMNS = ("level", "catalog_name", "schema_name", "table_name", "column_name")
 
-# Total order of planned actions; see catalogsync.operators.actions.
+# Total order of planned actions; see catalogsync.operators.entities.
 SORT_KEY = ("phase", "hit_pos", "step", "column_pos", "item_pos")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
+from pathlib import PurePath
 
 
 def sql_beside(module_file: str, name: str) -> str:
-    """Text of ``<name>.sql`` in the folder of ``module_file``."""
-    return (Path(module_file).parent / f"{name}.sql").read_text(encoding="utf-8")
+    """Text of ``<name>.sql`` in the folder of ``module_file``, a module of a direct subpackage; it
+    may lie in a zip file."""
+    package = f"{__name__.split('.')[0]}.{PurePath(module_file).parent.name}"
+    return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -153,9 +153,9 @@ def is_form(forms: tuple[str, ...]) -> Column:
 
 def create_table_statement(table_name: Column, columns: Column) -> Column:
     """``CREATE TABLE IF NOT EXISTS t (a type, b type);`` from ordered (name, type) structs,
-    with the bare table name; only exactly 'varchar' is renamed (to 'string')."""
+    with the bare table name; only exactly 'varchar' is renamed (to 'string'), and a column without a type is a string."""
     cols = F.array_join(F.transform(columns, lambda c: F.concat(
-        c["column_name"], F.lit(" "), text.map_column_type(c["data_type"]))), ", ")
+        c["column_name"], F.lit(" "), F.coalesce(text.map_column_type(c["data_type"]), F.lit("string")))), ", ")
     return F.concat(F.lit("CREATE TABLE IF NOT EXISTS "), table_name, F.lit(" ("), cols, F.lit(");"))
 
 

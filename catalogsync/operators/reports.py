@@ -117,7 +117,8 @@ def label_variants(table: DataFrame) -> DataFrame:
     first = F.slice(F.when(F.col("planned"), F.col("objects")), 1, 1)
     objs = inline_rows(table, first, "level").select("guid", "labels").dropDuplicates(["guid"])
     entries = objs.select("guid", F.explode("labels").alias("label")).where(F.col("label").isNotNull())
-    norm = F.lower(F.trim(F.col("label")))
+    space = f"[{text.SPACE_CLASS}]+"
+    norm = F.lower(F.regexp_replace("label", f"^{space}|{space}$", ""))
     return (entries.groupBy(norm.alias("normalized"))
             .agg(F.sort_array(F.collect_set("label")).alias("spellings"),
                  F.count_distinct("guid").alias("n_objects"))

@@ -70,7 +70,7 @@ EVENT_DOCUMENT = _struct(("entities", T.ArrayType(ENTITY)))
 TYPEDEF_DOCUMENT = _struct(("classificationDefs", T.ArrayType(_struct(
     ("name", S), ("options", T.MapType(S, S, True)), ("description", S)))))
 
-# A planned action; see catalogsync.operators.actions.
+# A planned action; see catalogsync.operators.entities.
 ACTION = _struct(
     ("phase", T.IntegerType()), ("step", T.IntegerType()), ("column_pos", T.IntegerType()),
     ("item_pos", T.IntegerType()), ("form", S), ("guid", S), ("level", S),
