@@ -36,7 +36,7 @@ END = 0xFF  # never part of UTF-8: marks the end of a text and fills the context
 #: Slots of the table of frequent strings, frequent words, and strings folded in one task.
 SLOT_BITS, WORDS, FOLDED = 22, 100_000, 400_000
 #: Bytes of text worked on at once, and counts held by a task before it passes them on.
-CHUNK, HELD = 2 << 20, 3_000_000
+CHUNK, HELD = 1 << 20, 1_500_000
 END_WORD = b""  # no word is empty
 
 
@@ -150,12 +150,16 @@ def _count(source: DataFrame) -> DataFrame:
     """``key`` and ``n``: how often each string and word occurs in training texts. Strings of other
     texts are listed with 0, so that the model has a probability for each."""
 
-    def emit(keys: list, counts: list, words: Counter) -> Iterator[pa.RecordBatch]:
+    def merged(keys: list, counts: list) -> tuple[np.ndarray, np.ndarray]:
         names, at = np.unique(np.concatenate(keys), return_inverse=True)
-        n = np.bincount(at, np.concatenate(counts), len(names)).astype(np.int64)
-        names = np.concatenate([names, np.fromiter(map(_word_key, words), np.int64, len(words))])
-        n = np.concatenate([n, np.fromiter(words.values(), np.int64, len(words))])
-        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(n)], ["key", "n"])
+        return names, np.bincount(at, np.concatenate(counts), len(names)).astype(np.int64)
+
+    def batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+    def word_batch(words: Counter) -> pa.RecordBatch:
+        return batch(np.fromiter(map(_word_key, words), np.int64, len(words)),
+                     np.fromiter(words.values(), np.int64, len(words)))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, words, size = [], [], Counter(), 0
@@ -170,11 +174,18 @@ def _count(source: DataFrame) -> DataFrame:
                         for t in texts:
                             words.update(t.split())
                         words[END_WORD] += len(texts)
-            if size + len(words) > HELD:
-                yield from emit(keys, counts, words)
-                keys, counts, words, size = [], [], Counter(), 0
+                    if len(words) > 2 * WORDS:
+                        yield word_batch(words)
+                        words = Counter()
+                    if size > HELD:
+                        names, n = merged(keys, counts)
+                        keys, counts, size = [names], [n], len(names)
+                        if size > HELD // 2:
+                            yield batch(names, n)
+                            keys, counts, size = [], [], 0
         if keys:
-            yield from emit(keys, counts, words)
+            yield batch(*merged(keys, counts))
+        yield word_batch(words)
 
     return source.mapInArrow(rows, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -235,7 +246,7 @@ class WordScores(dict):
         self.words, self.total = words, total
 
     def __missing__(self, word: bytes) -> float:
-        if len(self) > 4 * WORDS:
+        if len(self) > 2 * WORDS:
             self.clear()
         n = self.words.get(_word_key(word))
         self[word] = score = float("nan") if n is None else float(np.log10((n + 0.5) / self.total))
