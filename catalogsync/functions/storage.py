@@ -23,3 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def newest(spark: SparkSession, path: str, column: str, below: int | None = None) -> int | None:
+    """The largest N [under ``below``] of the completely written folders ``path/column=N``; None if
+    there are none."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    numbers = [int(s.getPath().getParent().getName().partition("=")[2]) for s in fs.globStatus(found) or ()]
+    return max((n for n in numbers if below is None or n < below), default=None)

@@ -10,6 +10,7 @@ parity checks against scripts produced in that format.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,9 +154,18 @@ def is_form(forms: tuple[str, ...]) -> Column:
 
 def create_table_statement(table_name: Column, columns: Column) -> Column:
     """``CREATE TABLE IF NOT EXISTS t (a type, b type);`` from ordered (name, type) structs,
-    with the bare table name; only exactly 'varchar' is renamed (to 'string'), and a column without a type is a string."""
-    cols = F.array_join(F.transform(columns, lambda c: F.concat(
-        c["column_name"], F.lit(" "), F.coalesce(text.map_column_type(c["data_type"]), F.lit("string")))), ", ")
-    return F.concat(F.lit("CREATE TABLE IF NOT EXISTS "), table_name, F.lit(" ("), cols, F.lit(");"))
+    with the bare table name."""
+    return _create_table(table_name, columns, lambda name: name)
+
 
+def safe_create_table_statement(catalog: Column, schema: Column, table: Column, columns: Column) -> Column:
+    """The same statement with the table's full name and every name quoted."""
+    name = F.concat_ws(".", *(text.quote_identifier(part) for part in (catalog, schema, table)))
+    return _create_table(name, columns, text.quote_identifier)
 
+
+def _create_table(name: Column, columns: Column, quote: Callable[[Column], Column]) -> Column:
+    """Only exactly 'varchar' is renamed (to 'string'), and a column without a type is a string."""
+    cols = F.array_join(F.transform(columns, lambda c: F.concat(
+        quote(c["column_name"]), F.lit(" "), F.coalesce(text.map_column_type(c["data_type"]), F.lit("string")))), ", ")
+    return F.concat(F.lit("CREATE TABLE IF NOT EXISTS "), name, F.lit(" ("), cols, F.lit(");"))

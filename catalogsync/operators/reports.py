@@ -67,7 +67,7 @@ def catalog_coverage(table: DataFrame) -> DataFrame:
     classified = F.exists("items", lambda x: ~x["is_endorsement"])
 
     def n(cond):
-        return F.count_distinct(F.when(cond, F.col("guid")))
+        return F.count_if(cond & F.col("guid").isNotNull())
 
     return objs.groupBy("catalog_name").agg(
         n(lv == "schema").alias("n_schemas"), n(lv == "table").alias("n_tables"),

@@ -124,7 +124,8 @@ def migrate(hits, dumps, typedefs, objects=None, check_dangling=True):
                     ccls = [c.get("typeName") for c in (ent.get("classifications") or [])]
                     columns.append((pos, g, _get(ent, "attributes", "name"),
                                     strip(_get(ent, "attributes", "userDescription")), ccls,
-                                    _get(ent, "attributes", "data_type"), _get(ent, "attributes", "length")))
+                                    _get(ent, "attributes", "data_type"), _get(ent, "attributes", "length"),
+                                    _get(ent, "attributes", "userDescription")))
         n_refs = len(refs)
         reasons = set()
         if name is None or (level == "schema" and parent is None):
@@ -139,11 +140,11 @@ def migrate(hits, dumps, typedefs, objects=None, check_dangling=True):
             objects.append(dict(base, column_pos=-1, guid=hid, level=level, column_name=None, description=desc,
                                 labels=tuple(labels), cls=tuple(cls), data_type=None, length=None, n_refs=n_refs,
                                 user_description=_get(e, "attributes", "userDescription"), reasons=None))
-            for pos, g, cname, cdesc, ccls, dtype, length in columns:
+            for pos, g, cname, cdesc, ccls, dtype, length, raw in columns:
                 objects.append(dict(base, column_pos=pos, guid=g, level="column", column_name=cname,
                                     description=cdesc, labels=(), cls=tuple((t, "Certified" if t == END else None)
                                                                            for t in ccls),
-                                    data_type=dtype, length=length, n_refs=None, reasons=None))
+                                    data_type=dtype, length=length, n_refs=None, user_description=raw, reasons=None))
             first_new = len(objects) - len(columns) - 1
         else:
             first_new = None
@@ -180,7 +181,7 @@ def migrate(hits, dumps, typedefs, objects=None, check_dangling=True):
                 act(p, s, -1, i, f, hid, level, None, [v], None)
         p, s, f = slots["K"]
         act(p, s, -1, 0, f, hid, level, None, ["classifications"], value)
-        for pos, g, cname, cdesc, ccls, _dtype, _length in columns:
+        for pos, g, cname, cdesc, ccls, *_ in columns:
             if ccls:
                 for i, t in enumerate(ccls):
                     if t == END:
