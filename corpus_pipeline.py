@@ -33,19 +33,21 @@ def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. A document without an
-    id can't be named as another's copy and stays."""
-    groups = simhash_dedup.near_duplicates(docs, shingle=3, distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(
-        docs.where("doc_id IS NULL"))
+    """Keep one document of each group of near copies, that with the smallest id. Documents that share
+    an id are told apart by their texts; one without an id stays only if no other of its group has one."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text")).alias("key")
+    groups = simhash_dedup.near_duplicates(docs.select(key, "text"), shingle=3, distance=2, id_col="key")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    rows = docs.select(key, F.struct("*").alias("document"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents, some of them repeatedly, so that sources reach their target weights."""
-    mixed = source_mixing.mix(docs).where("mix_copies > 0")
-    copies = mixed.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-    return copies.select(*docs.columns)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    mixed = source_mixing.mix(rows, size=source_mixing.word_count(F.col("document.text"))).where("mix_copies > 0")
+    copies = mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
+    return copies.select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
