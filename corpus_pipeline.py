@@ -38,7 +38,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text")).alias("key")
     groups = simhash_dedup.near_duplicates(docs.select(key, "text"), shingle=3, distance=2, id_col="key")
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
-    rows = docs.select(key, F.struct("*").alias("document"))
+    # With keys of one type, documents dealt out for the join needn't move again to drop repeated rows.
+    rows = docs.select(key.cast(first.schema["key"].dataType).alias("key"), F.struct("*").alias("document"))
     return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
