@@ -25,11 +25,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _numbers(spark: SparkSession, path: str, column: str, inside: str = "") -> list[int]:
+    """Every N of the folders ``path/column=N`` [that hold ``inside``]."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*{inside}")
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [s.getPath().getParent() if inside else s.getPath() for s in fs.globStatus(found) or ()]
+    return [int(f.getName().partition("=")[2]) for f in folders]
+
+
 def newest(spark: SparkSession, path: str, column: str, below: int | None = None) -> int | None:
     """The largest N [under ``below``] of the completely written folders ``path/column=N``; None if
     there are none."""
-    jvm = spark.sparkContext._jvm
-    found = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
-    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    numbers = [int(s.getPath().getParent().getName().partition("=")[2]) for s in fs.globStatus(found) or ()]
+    numbers = _numbers(spark, path, column, "/_SUCCESS")
     return max((n for n in numbers if below is None or n < below), default=None)
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new folder ``path/version=N`` above all there are, so earlier outputs are never deleted."""
+    return f"{path}/version={max(_numbers(spark, path, 'version'), default=-1) + 1}"
