@@ -9,8 +9,9 @@ query meets later blocks only while their length still allows a better product.
 
 Defined cases: null vectors and vectors with null or non-finite components take no part, nor do
 null ids; an empty vector is zero; shorter vectors count as padded with zeros; a query never meets
-rows with its own id; equal products go to smaller ids; extra columns are ignored. Components must
-stay below 2 ** 20 after scaling, which keeps every sum exact; larger ones raise an error.
+rows with its own id; rows that repeat an id are candidates of their own, but the id asks once, with
+its longest vector; equal products go to smaller ids; extra columns are ignored. Components must stay
+below 2 ** 20 after scaling, which keeps every sum exact; larger ones raise an error.
 """
 
 from __future__ import annotations
@@ -127,7 +128,10 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: fl
                 yield search_block(part["vec_id"].to_numpy(), _matrix(part["v"], width), np.full(len(part), -np.inf),
                                    *first.value, k, axes, lead)
 
-    queries = rows.where(is_query)
+    # A fixed number of partitions: small tables of queries would else be searched in one task.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    queries = (rows.where(is_query).repartition(n, "vec_id").groupBy("vec_id")
+               .agg(F.max_by("v", F.struct("norm", "v")).alias("v"), F.max("norm").alias("norm")).checkpoint())
     found = queries.select("vec_id", "v").mapInPandas(begin, FOUND).checkpoint()
     blocks = rows.groupBy("block").agg(F.max("norm").alias("top")).where("block > 0").orderBy("block").collect()
     if not blocks:

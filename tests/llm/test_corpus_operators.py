@@ -157,6 +157,7 @@ def test_archives_round_trip(spark, scratch):
         ((-1 if i is None else i, len(h), hashlib.sha1(h).hexdigest()) for i, h in data), key=str)
     assert sorted((r.page_id, r.refers_to) for r in found if r.record_type == "revisit") == [(1, 3), (2, 3)]
     warc_zstd.write_archives(table.limit(0), f"{scratch}/b")
+    assert warc_zstd.read_archives(spark, f"{scratch}/b").count() == 0
     with pytest.raises(ValueError):
         warc_zstd.parse(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort\r\n\r\n")
 
@@ -247,6 +248,10 @@ def test_largest_products(spark, monkeypatch, block):
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     found = inner_products.largest_products(table, F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+    # A repeated id asks once, with its longest vector, and each of its rows can be found.
+    again = spark.createDataFrame([(0, [1.0]), (0, [2.0]), (0, [2.0]), (1, [3.0]), (1, [3.0]), (2, [1.0])], "vec_id long, embedding array<float>")
+    found = inner_products.largest_products(again, F.col("vec_id") == 0, scale=1.0)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 6), (0, 2, 1, 6), (0, 3, 2, 2)]
     assert inner_products.largest_products(table.limit(0), F.lit(True)).count() == 0
 
 
