@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsync.functions.storage import checkpoint_root
-from catalogsync.llm import (context_tree, inner_products, packing, quality_rules, sharding, simhash_dedup,
+from catalogsync.llm import (context_tree, inner_products, packing, quality_rules, sharding, shingle_join, simhash_dedup,
                              source_mixing, token_counts, toxic_segments, warc_zstd)
 
 FOLDS = 5
@@ -47,6 +47,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document whose sets of four-word shingles are equal by 85 per cent."""
+    return shingle_join.similar_documents(documents(spark, folder), width=4, percent=85)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a document is toxic, learned without the documents set aside."""
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
