@@ -173,10 +173,12 @@ def _whole_sets(width: int):
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by signature, those beside an equal one, and those at the edges of a batch,
-    which may have one outside."""
+    """Of rows sorted by signature and name, those whose signature also has another name, and those at
+    the edges of a batch, where the other name may lie outside."""
     for batch in batches:
-        signature = batch.column(0).to_numpy()
+        signature, name = (c.to_numpy() for c in batch.columns)
+        new = np.append(True, (signature[1:] != signature[:-1]) | (name[1:] != name[:-1]))[:len(name)]
+        batch, signature = batch.filter(pa.array(new)), signature[new]
         same = np.ones(len(signature) + 1, bool)
         same[1:-1] = signature[1:] == signature[:-1]
         yield batch.filter(pa.array(same[1:] | same[:-1]))
@@ -202,32 +204,34 @@ def _pairs(members: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
         F.least("name", "_name").alias("u"), F.greatest("name", "_name").alias("v")).distinct()
 
 
+def _unsettled(members: DataFrame, edges: DataFrame | None) -> DataFrame:
+    """The members of signatures that still have several groups, after linking ``edges``."""
+    if edges is not None:
+        group = connected_components(edges).withColumnRenamed("node", "name")
+        members = members.drop("component").join(group, "name", "left").withColumn("component", F.coalesce("component", "name"))
+    several = members.groupBy("signature").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return members.join(several.select("signature", "n"), "signature")
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges (u, v) that connect exactly the sets connected by similarity. ``members`` lists sets
     (``name``) under the signatures that they share."""
-    described = ["name", "size", *SKETCH]
-    members = members.join(sets.select(*described), "name").withColumn("component", F.col("name")).checkpoint()
-    first = members.groupBy("signature").agg(F.min_by(F.struct("component", *described), "name").alias("p"))
-    edges = _similar(_pairs(members, first.select("signature", "p.*"), percent), sets, percent).checkpoint()
-    new, pivots = edges, FEW
-    while True:
-        if not new.isEmpty():
-            group = connected_components(edges).withColumnRenamed("node", "name")
-            members = members.drop("component").join(group, "name", "left").withColumn(
-                "component", F.coalesce("component", "name"))
-        several = members.groupBy("signature").agg(
-            F.count(F.lit(1)).alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-        members = members.join(several.select("signature", "n"), "signature").checkpoint()
-        if members.isEmpty():
-            return edges
+    least = members.groupBy("signature").agg(F.min("name").alias("u"))
+    pairs = members.join(least, "signature").where("name <> u").select("u", F.col("name").alias("v")).distinct()
+    edges = _similar(pairs, sets, percent).checkpoint()
+    described, pivots = ["name", "size", *SKETCH], FEW
+    members = _unsettled(members, edges).join(sets.select(*described), "name").checkpoint()
+    while not members.isEmpty():
         # Every signature compares some of its sets with all others outside their group, and is done with these.
         slot = F.when(F.col("n") <= FEW, F.col("name")).otherwise(F.pmod(F.xxhash64("name", F.lit(pivots)), F.lit(pivots)))
         chosen = members.groupBy("signature", slot.alias("slot")).agg(F.min_by(F.struct("component", *described), "name").alias("p"))
         chosen = chosen.select("signature", "p.*")
         new = _similar(_pairs(members, chosen, percent), sets, percent).checkpoint()
-        edges = edges.union(new)
         members = members.drop("n").join(chosen.select("signature", "name"), ["signature", "name"], "left_anti")
-        pivots *= 4
+        edges, found = edges.union(new), not new.isEmpty()
+        members, pivots = _unsettled(members, edges if found else None).checkpoint(), 4 * pivots
+    return edges
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -247,7 +251,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
 
     # Ranges of signature and name divide even a signature that very many sets share.
     listed = signed.select(F.explode("signatures").alias("signature"), "name")
-    members = (listed.repartitionByRange("signature", "name").sortWithinPartitions("signature")
+    members = (listed.repartitionByRange("signature", "name").sortWithinPartitions("signature", "name")
                .mapInArrow(_neighbours, "signature long, name long").distinct().checkpoint())
     shared = members.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a < b")
     members = members.join(shared, "signature", "left_semi").checkpoint()
