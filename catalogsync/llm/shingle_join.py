@@ -193,14 +193,18 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(f"100L * common >= {percent}L * (n + m - common)").select("u", "v")
 
 
+def _may_be_similar(percent: int) -> str:
+    """Whether the sketches of a set and of another, whose columns begin with _, allow it."""
+    apart = " + ".join(f"bit_count({c} ^ _{c})" for c in SKETCH)
+    return f"{100 + percent}L * ({apart}) <= {100 - percent}L * (size + _size)"
+
+
 def _pairs(members: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
     """Pairs (u, v) of the ``chosen`` sets with others under the same signature but not in the same
     group, if their sketches allow that they are similar."""
     names = ["name", "component", "size", *SKETCH]
     chosen = chosen.select("signature", *[F.col(c).alias(f"_{c}") for c in names])
-    apart = " + ".join(f"bit_count({c} ^ _{c})" for c in SKETCH)
-    near = f"component <> _component AND {100 + percent}L * ({apart}) <= {100 - percent}L * (size + _size)"
-    return members.join(chosen, "signature").where(near).select(
+    return members.join(chosen, "signature").where("component <> _component").where(_may_be_similar(percent)).select(
         F.least("name", "_name").alias("u"), F.greatest("name", "_name").alias("v")).distinct()
 
 
@@ -219,8 +223,10 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     (``name``) under the signatures that they share."""
     least = members.groupBy("signature").agg(F.min("name").alias("u"))
     pairs = members.join(least, "signature").where("name <> u").select("u", F.col("name").alias("v")).distinct()
-    edges = _similar(pairs, sets, percent).checkpoint()
     described, pivots = ["name", "size", *SKETCH], FEW
+    pairs = pairs.join(sets.select(F.col("name").alias("u"), *described[1:]), "u").join(
+        sets.select(F.col("name").alias("v"), *[F.col(c).alias(f"_{c}") for c in described[1:]]), "v")
+    edges = _similar(pairs.where(_may_be_similar(percent)).select("u", "v"), sets, percent).checkpoint()
     members = _unsettled(members, edges).join(sets.select(*described), "name").checkpoint()
     while not members.isEmpty():
         # Every signature compares some of its sets with all others outside their group, and is done with these.
@@ -259,7 +265,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     wanted = members.select("name").distinct().join(names, "name").select(F.col("first_id").alias("doc_id")).checkpoint()
     wanted = F.broadcast(wanted) if wanted.count() <= SENT else wanted
     sets = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_whole_sets(width), "name long, shingles array<long>, size long, " + ", ".join(f"{c} long" for c in SKETCH))
-            .dropDuplicates(["name"]).checkpoint())
+            .checkpoint())
     groups = connected_components(_links(members, sets, percent)).withColumnRenamed("node", "name")
     grouped = names.join(groups, "name", "left").withColumn("component", F.coalesce("component", "name"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
