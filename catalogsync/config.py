@@ -36,6 +36,13 @@ CLASSIFICATION_CATEGORY = "CLASSIFICATION"
 # Column type renames applied when generating CREATE TABLE statements; other names pass through.
 COLUMN_TYPE_MAP = {"varchar": "string"}
 
+# Type with which a column is created in the target, by its source type; any other is a string.
+TARGET_TYPES = {
+    "bigint": "bigint", "int": "int", "smallint": "smallint", "tinyint": "tinyint", "decimal": "decimal",
+    "float": "float", "date": "date", "bit": "boolean", "datetime2": "timestamp", "datetimeoffset": "timestamp",
+    "money": "decimal(19,4)", "varbinary": "binary",
+}
+
 # Reasons for withholding a hit from the plan.
 MISSING_ENTITY = "MISSING_ENTITY"
 MISSING_NAME = "MISSING_NAME"

@@ -37,6 +37,11 @@ TARGET_COMMENTS = _struct(
     ("column_name", S), ("comment", S), ("set_at", TS),
 )
 
+TARGET_OBJECTS = _struct(
+    ("level", S), ("catalog_name", S), ("schema_name", S), ("table_name", S),
+    ("column_name", S), ("data_type", S),
+)
+
 # One entity of a fetched document: only the fields the migration reads are declared, so
 # the JSON parser skips everything else.
 ENTITY = _struct(

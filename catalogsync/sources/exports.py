@@ -76,6 +76,10 @@ def read_target_comments(spark: SparkSession, path: str, fmt: str = "parquet") -
     return read_table(spark, path, schemas.TARGET_COMMENTS, fmt)
 
 
+def read_target_objects(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, schemas.TARGET_OBJECTS, fmt)
+
+
 @dataclass(frozen=True)
 class ExportFolder:
     """A folder holding the exports as ``<name>.parquet``, read lazily by name."""
@@ -107,5 +111,8 @@ class ExportFolder:
     def target_comments(self) -> DataFrame:
         return read_target_comments(self.spark, self._path("target_comments"))
 
+    def target_objects(self) -> DataFrame:
+        return read_target_objects(self.spark, self._path("target_objects"))
+
     def path(self, name: str) -> str:
         return self._path(name)

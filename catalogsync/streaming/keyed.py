@@ -29,13 +29,14 @@ def batch_path(out: str, batch_id: int) -> str:
 
 
 def upsert_log_writer(out: str, keys: Sequence[str],
-                      compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function appending a batch's changed keys to the log at ``out``."""
+                      compact_every: int = COMPACT_EVERY, order: str = BATCH) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function appending a batch's changed keys to the log at ``out``. The latest row
+    of a key is the greatest by ``order``, by default that of the latest batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_path(f"{out}/changes", batch_id))
         if batch_id % compact_every == compact_every - 1:
             # A replayed batch must not start from the base that it wrote before.
-            latest = _latest(batch.sparkSession, out, keys, upto=batch_id)
+            latest = _latest(batch.sparkSession, out, keys, upto=batch_id, order=order)
             latest.write.mode("overwrite").parquet(batch_path(f"{out}/base", batch_id))
     return write
 
@@ -56,17 +57,19 @@ def start_keyed_aggregation(stream: DataFrame, keys: Sequence[Column | str], agg
     return writer.start()
 
 
-def read_latest(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """The upsert log resolved to one row per key: the row written by the latest batch."""
-    return _latest(spark, out, keys)
+def read_latest(spark: SparkSession, out: str, keys: Sequence[str], order: str = BATCH) -> DataFrame:
+    """The upsert log resolved to one row per key: the row written by the latest batch, or the
+    greatest by ``order``."""
+    return _latest(spark, out, keys, order=order)
 
 
-def _latest(spark: SparkSession, out: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+def _latest(spark: SparkSession, out: str, keys: Sequence[str], upto: int | None = None,
+            order: str = BATCH) -> DataFrame:
     log = spark.read.parquet(f"{out}/changes")
     base = newest(spark, f"{out}/base", BATCH, below=upto)
     if base is not None:
         compacted = spark.read.parquet(batch_path(f"{out}/base", base)).withColumn(BATCH, F.lit(base))
         log = log.where(F.col(BATCH) > base).unionByName(compacted)
     values = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = F.max_by(F.struct(*values), F.col(BATCH))
+    latest = F.max_by(F.struct(*values), F.col(order))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
