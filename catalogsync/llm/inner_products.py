@@ -10,8 +10,9 @@ query meets later blocks only while their length still allows a better product.
 Defined cases: null vectors and vectors with null or non-finite components take no part, nor do
 null ids; an empty vector is zero; shorter vectors count as padded with zeros; a query never meets
 rows with its own id; rows that repeat an id are candidates of their own, but the id asks once, with
-its longest vector; equal products go to smaller ids; extra columns are ignored. Components must stay
-below 2 ** 20 after scaling, which keeps every sum exact; larger ones raise an error.
+its longest vector; equal products go to smaller ids; extra columns are ignored; an empty table gives
+no rows. Products of any size are exact as far as they fit in 64 bits; beyond that they are the nearest
+number that does.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from catalogsync.functions.storage import checkpoint_root
 BLOCK, QUERIES, STEP = 16_384, 8_192, 1_024
 #: Share of the squared length that the first components hold after rotation.
 LEADING = 0.7
+#: Components beyond this count as this.
+LARGEST = 2.0 ** 62
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -54,8 +57,6 @@ def rotation(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:
         total = np.zeros((width, width))
         for b in batches:
             m = _matrix(b["v"], width)
-            if np.abs(m).max(initial=0) >= 1 << 20:
-                raise ValueError("a component is too large for exact sums")
             total += m.T @ m
         yield pd.DataFrame({"row": range(width), "values": list(total)})
 
@@ -69,6 +70,17 @@ def rotation(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:
     return axes[:, ::-1], int(np.searchsorted(share, LEADING)) + 1
 
 
+def _scores(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Exact products of whole numbers. Large ones are summed as integers, which come out right if the
+    product fits in 64 bits; one that doesn't is given as the nearest number that does."""
+    near = p @ q
+    if np.abs(p).max(initial=0) * np.abs(q).max(initial=0) * len(q) < 1 << 52:
+        return np.rint(near).astype(np.int64)
+    exact = np.clip(p, -LARGEST, LARGEST).astype(np.int64) @ np.clip(q, -LARGEST, LARGEST).astype(np.int64)
+    ends = np.iinfo(np.int64)
+    return np.where(near >= 2.0 ** 63, ends.max, np.where(near <= -2.0 ** 63, ends.min + 1, exact))
+
+
 def search_block(ids: np.ndarray, q: np.ndarray, bar: np.ndarray, other: np.ndarray, p: np.ndarray,
                  k: int, axes: np.ndarray, lead: int) -> pd.DataFrame:
     """The ``k`` best products of each query with the candidates, which come by falling length, that
@@ -90,7 +102,7 @@ def search_block(ids: np.ndarray, q: np.ndarray, bar: np.ndarray, other: np.ndar
             at = np.flatnonzero(row)
             if not len(at):
                 continue
-            score = np.rint(block[at] @ q[i]).astype(np.int64)
+            score = _scores(block[at], q[i])
             both = np.concatenate([best[i], np.stack([-score, other[start + at]], 1)])
             both = both[np.lexsort((both[:, 1], both[:, 0]))][:k]
             best[i] = both
@@ -146,9 +158,10 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: fl
     parts = queries.count() // QUERIES + 1
     queries = (queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).where("blocks > 0")
                .withColumn("block", F.explode(F.sequence(F.lit(1), F.col("blocks")))))
-    others = rows.where("block > 0").select(
-        F.col("block").alias("to_block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
-        F.col("place").alias("place"), F.col("vec_id").alias("other_id"), F.col("v").alias("w"))
+    # A block goes only to the groups of queries that it may hold something for.
+    wanted = queries.select(F.col("block").alias("to_block"), F.col("part").alias("to_part")).distinct()
+    others = rows.select(F.col("block").alias("to_block"), "place", F.col("vec_id").alias("other_id"),
+                         F.col("v").alias("w")).join(wanted, "to_block")
 
     def compare(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
         if q.empty or p.empty:
@@ -158,6 +171,6 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: fl
                             p["other_id"].to_numpy(), _matrix(p["w"], width), k, axes, lead)
 
     more = (queries.select("block", "part", "vec_id", "v", "bar").groupBy("block", "part")
-            .cogroup(others.groupBy("to_block", "part"))
+            .cogroup(others.groupBy("to_block", "to_part"))
             .applyInPandas(compare, FOUND))
     return _best(found.union(more), k).select("query_id", "rank", "vec_id", "score")

@@ -81,7 +81,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, near each source's target."""
-    docs = documents(spark, folder).select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size"))
+    checkpoint_root(spark)
+    docs = documents(spark, folder).select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size")).checkpoint()
     goal = source_mixing.source_targets(docs).withColumnRenamed("source", "_source")
     mixed = source_mixing.mix(docs, size=F.col("size"))
     return mixed.join(F.broadcast(goal), F.col("source").eqNullSafe(F.col("_source"))).select(

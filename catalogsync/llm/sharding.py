@@ -3,11 +3,13 @@
 Documents are ordered by a hash of their text, then by id. The boundaries between shards are found
 by counting: each step sums the exact bytes below candidate boundaries in every partition, and
 only the neighbourhood of boundaries that are still off by more than the tolerance is divided
-further. When all are near enough, the documents are exchanged once. Equal texts stay together
-unless a boundary must pass through them.
+further. When all are near enough, the documents are exchanged once. Equal texts share a shard,
+unless a boundary falls on copies that are a large part of a shard by themselves.
 
 Defined cases: a null text has 0 bytes and its row counts 8, as every row does; null ids come first
-among equal texts; repeated rows are neighbours; empty tables give no rows; other columns are kept.
+among equal texts; repeated rows are neighbours; empty tables give no rows; very long texts count in
+full, and a shard is off by half of one at most. Other columns are kept, but for those named
+``shard``, ``shard_size`` and ``slot``, which are replaced.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ ROW_BYTES = 8
 #: Bits of the key that each step resolves; the key is a hash and an id of 64 bits each.
 STEP, BITS = 12, 128
 TOLERANCE = 0.002
+#: Part of a shard above which copies of one text are divided.
+DIVIDED = 0.1
 RANGE_BYTES = 256 << 20
 
 
@@ -37,7 +41,7 @@ def _prefix(bits: int):
 
 def splitters(keys: DataFrame, n: int, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
     """``n - 1`` boundaries (hash, id) that cut ``keys`` (shard_hash, shard_tie, shard_size) into
-    ``n`` runs of nearly equal size: off by at most ``tolerance`` of a run, or one row."""
+    ``n`` runs of nearly equal size: off by at most ``tolerance`` of a run, or half of what one text takes."""
     total = keys.agg(F.sum("shard_size")).first()[0] or 0
     found: dict[int, tuple[int, int]] = {}
     # Interval of keys that still holds a boundary -> size below it, and the boundaries' numbers.
@@ -68,7 +72,8 @@ def splitters(keys: DataFrame, n: int, tolerance: float = TOLERANCE) -> list[tup
                 goal = total * j / n
                 i = min(bisect_right(sums, goal) - 1, len(parts) - 1)
                 left, right = goal - sums[i], sums[i + 1] - goal
-                if min(left, right) <= tolerance * total / n or bits == BITS:
+                whole = bits == 64 and parts[i].n <= DIVIDED * total / n
+                if min(left, right) <= tolerance * total / n or bits == BITS or whole:
                     at = i if left <= right else i + 1
                     # The end of the last part is where the next interval begins.
                     found[j] = (parts[at].a, parts[at].b) if at < len(parts) else _next(parts[i], bits)
@@ -92,9 +97,12 @@ def shard(docs: DataFrame, n: int = 24, tolerance: float = TOLERANCE, range_byte
     """``docs`` with ``shard_size`` (bytes of the text plus 8), ``shard`` (from 0) and ``slot``, the
     row's place in its shard's order. Shards above ``range_bytes`` are sorted in several tasks."""
     checkpoint_root(docs.sparkSession)
-    docs = docs.withColumns({
-        "shard_hash": F.xxhash64(text_col), "shard_tie": F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))),
-        "shard_size": F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + ROW_BYTES})
+    kept = [c for c in docs.columns if c not in ("shard", "shard_size", "slot")]
+    # The input stays in a column of its own, whatever its columns are called.
+    docs = docs.select(
+        F.struct(*kept).alias("row"), F.xxhash64(text_col).alias("shard_hash"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("shard_tie"),
+        (F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + ROW_BYTES).alias("shard_size"))
     keys = docs.select("shard_hash", "shard_tie", "shard_size").checkpoint()
     shard_of = F.lit(0)
     for a, b in splitters(keys, n, tolerance):
@@ -111,4 +119,4 @@ def shard(docs: DataFrame, n: int = 24, tolerance: float = TOLERANCE, range_byte
     docs = docs.withColumn("shard_sub", F.pmod(F.xxhash64("shard_tie"), F.coalesce("shard_subs", F.lit(1))))
     docs = running_total(docs, F.lit(1).cast("long"), ["shard"], ["shard_part", "shard_sub"],
                          ["shard_hash", "shard_tie"], "slot")
-    return docs.drop("shard_part", "shard_sub", "shard_subs", "shard_hash", "shard_tie")
+    return docs.select(*[F.col("row")[c].alias(c) for c in kept], "shard_size", "shard", "slot")

@@ -7,8 +7,8 @@ sum rises only where toxic tokens stand close together. One linear scan finds al
 segments. A segment's score is judged as an extreme value: a longer text reaches a given score by
 chance more often. The most significant passages give the document's probability.
 
-The model is fitted on at most ``TRAIN_ROWS`` labelled documents and holds at most ``TERMS``
-tokens; every document is scored on its whole text.
+The model is fitted on at most ``TRAIN_ROWS`` labelled documents, which also bound its tokens; every
+document is scored on its whole text, however long.
 
 Defined cases: a null or empty text has no passages and gets the probability of a text without
 any; labels that are null or belong to no document are ignored; without labelled documents of both
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 TRAIN_ROWS = 40_000
-TERMS = 20_000
 #: Weight of the prior against the counts; the least z-score of a token that counts; the cost of
 #: any other token.
 PRIOR, LEAST_Z, COST = 0.1, 4.0, 0.02
@@ -111,7 +110,7 @@ def _counts(train: DataFrame) -> DataFrame:
 
 
 def _log_odds(counts: DataFrame) -> dict[str, float]:
-    """Scores of the ``TERMS`` most telling tokens."""
+    """Scores of all telling tokens."""
     total = counts.agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t")).first()
     if not total.c or not total.t:
         return {}
@@ -121,8 +120,7 @@ def _log_odds(counts: DataFrame) -> dict[str, float]:
         "token",
         (F.log(a / (total.t + extra - a)) - F.log(b / (total.c + extra - b))).alias("w"),
         F.sqrt(1 / a + 1 / b).alias("sd"))
-    telling = scored.where(F.abs("w") > LEAST_Z * F.col("sd")).orderBy(F.desc(F.abs(F.col("w") / F.col("sd"))), "token")
-    return {r.token: r.w for r in telling.limit(TERMS).collect()}
+    return {r.token: r.w for r in scored.where(F.abs("w") > LEAST_Z * F.col("sd")).collect()}
 
 
 def fit(docs: DataFrame, labels: DataFrame, use: Column | None = None, toxic: str = "toxic",
