@@ -184,8 +184,16 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(same[1:] | same[:-1]))
 
 
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` with one of the ``ids``, a single column. These are sent to the rows unless they are many."""
+    ids = ids.distinct().checkpoint()
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT else ids, ids.columns[0], "left_semi")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (u, v) that are similar enough."""
+    """Those of the ``pairs`` (u, v) that are similar enough. Only sets in a pair are moved."""
+    pairs = pairs.checkpoint()
+    sets = _only(sets, pairs.select(F.explode(F.array("u", "v")).alias("name")))
     left = sets.select(F.col("name").alias("u"), F.col("shingles").alias("a"))
     right = sets.select(F.col("name").alias("v"), F.col("shingles").alias("b"))
     both = pairs.join(left, "u").join(right, "v").select(
@@ -262,9 +270,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     shared = members.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a < b")
     members = members.join(shared, "signature", "left_semi").checkpoint()
 
-    wanted = members.select("name").distinct().join(names, "name").select(F.col("first_id").alias("doc_id")).checkpoint()
-    wanted = F.broadcast(wanted) if wanted.count() <= SENT else wanted
-    sets = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_whole_sets(width), "name long, shingles array<long>, size long, " + ", ".join(f"{c} long" for c in SKETCH))
+    wanted = members.select("name").distinct().join(names, "name").select(F.col("first_id").alias("doc_id"))
+    sets = (_only(docs, wanted).mapInArrow(_whole_sets(width), "name long, shingles array<long>, size long, " + ", ".join(f"{c} long" for c in SKETCH))
             .checkpoint())
     groups = connected_components(_links(members, sets, percent)).withColumnRenamed("node", "name")
     grouped = names.join(groups, "name", "left").withColumn("component", F.coalesce("component", "name"))
