@@ -207,13 +207,11 @@ def _may_be_similar(percent: int) -> str:
     return f"{100 + percent}L * ({apart}) <= {100 - percent}L * (size + _size)"
 
 
-def _pairs(members: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
-    """Pairs (u, v) of the ``chosen`` sets with others under the same signature but not in the same
-    group, if their sketches allow that they are similar."""
-    names = ["name", "component", "size", *SKETCH]
-    chosen = chosen.select("signature", *[F.col(c).alias(f"_{c}") for c in names])
-    return members.join(chosen, "signature").where("component <> _component").where(_may_be_similar(percent)).select(
-        F.least("name", "_name").alias("u"), F.greatest("name", "_name").alias("v")).distinct()
+def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` (u, v) whose sketches allow that they are similar."""
+    left = sketches.withColumnRenamed("name", "u")
+    right = sketches.select(F.col("name").alias("v"), *[F.col(c).alias(f"_{c}") for c in ("size", *SKETCH)])
+    return pairs.join(left, "u").join(right, "v").where(_may_be_similar(percent)).select("u", "v").distinct()
 
 
 def _unsettled(members: DataFrame, edges: DataFrame | None) -> DataFrame:
@@ -229,20 +227,21 @@ def _unsettled(members: DataFrame, edges: DataFrame | None) -> DataFrame:
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges (u, v) that connect exactly the sets connected by similarity. ``members`` lists sets
     (``name``) under the signatures that they share."""
+    sketches, pivots = sets.select("name", "size", *SKETCH).checkpoint(), FEW
+    sketches = F.broadcast(sketches) if sketches.count() <= SENT // 10 else sketches  # of 80 bytes each
     least = members.groupBy("signature").agg(F.min("name").alias("u"))
     pairs = members.join(least, "signature").where("name <> u").select("u", F.col("name").alias("v")).distinct()
-    described, pivots = ["name", "size", *SKETCH], FEW
-    pairs = pairs.join(sets.select(F.col("name").alias("u"), *described[1:]), "u").join(
-        sets.select(F.col("name").alias("v"), *[F.col(c).alias(f"_{c}") for c in described[1:]]), "v")
-    edges = _similar(pairs.where(_may_be_similar(percent)).select("u", "v"), sets, percent).checkpoint()
-    members = _unsettled(members, edges).join(sets.select(*described), "name").checkpoint()
+    edges = _similar(_near(pairs, sketches, percent), sets, percent).checkpoint()
+    members = _unsettled(members, edges).checkpoint()
     while not members.isEmpty():
         # Every signature compares some of its sets with all others outside their group, and is done with these.
         slot = F.when(F.col("n") <= FEW, F.col("name")).otherwise(F.pmod(F.xxhash64("name", F.lit(pivots)), F.lit(pivots)))
-        chosen = members.groupBy("signature", slot.alias("slot")).agg(F.min_by(F.struct("component", *described), "name").alias("p"))
-        chosen = chosen.select("signature", "p.*")
-        new = _similar(_pairs(members, chosen, percent), sets, percent).checkpoint()
-        members = members.drop("n").join(chosen.select("signature", "name"), ["signature", "name"], "left_anti")
+        chosen = members.groupBy("signature", slot.alias("slot")).agg(F.min(F.struct("name", "component")).alias("p"))
+        chosen = chosen.select("signature", F.col("p.name").alias("other"), F.col("p.component").alias("group"))
+        pairs = members.join(chosen, "signature").where("component <> group").select(
+            F.least("name", "other").alias("u"), F.greatest("name", "other").alias("v"))
+        new = _similar(_near(pairs, sketches, percent), sets, percent).checkpoint()
+        members = members.drop("n").join(chosen.select("signature", F.col("other").alias("name")), ["signature", "name"], "left_anti")
         edges, found = edges.union(new), not new.isEmpty()
         members, pivots = _unsettled(members, edges if found else None).checkpoint(), 4 * pivots
     return edges
