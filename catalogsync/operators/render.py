@@ -129,6 +129,24 @@ def render_statements(actions: DataFrame, dialect: str = "safe") -> DataFrame:
     raise ValueError(f"unknown dialect: {dialect}")
 
 
+def undo_statement() -> Column:
+    """The statement that sets or unsets (``undo``) one tag or comment (``kind``) of an object again."""
+    level, column = F.col("level"), F.col("level") == "column"
+    names = [text.quote_identifier(c) for c in ("catalog_name", "schema_name", "table_name")]
+    depth = F.when(level == "catalog", 1).when(level == "schema", 2).otherwise(3)
+    name = F.array_join(F.slice(F.array(*names), F.lit(1), depth), ".")
+    kind = F.when(column, "TABLE").otherwise(F.upper(level))
+    alter = F.concat(F.lit("ALTER "), kind, F.lit(" "), name,
+                     F.when(column, F.concat(F.lit(" ALTER COLUMN "), text.quote_identifier("column_name"))).otherwise(""))
+    comment = text.quote_literal(F.coalesce("value", F.lit("")))
+    key = text.quote_literal("tag_key")
+    pair = F.when(F.col("value").isNull(), key).otherwise(F.concat(key, F.lit(" = "), text.quote_literal("value")))
+    return (F.when((F.col("kind") == "comment") & column, F.concat(alter, F.lit(" COMMENT "), comment, F.lit(";")))
+            .when(F.col("kind") == "comment", F.concat(F.lit("COMMENT ON "), kind, F.lit(" "), name, F.lit(" IS "), comment, F.lit(";")))
+            .when(F.col("undo") == "set", F.concat(alter, F.lit(" SET TAGS ("), pair, F.lit(");")))
+            .otherwise(F.concat(alter, F.lit(" UNSET TAGS ("), key, F.lit(");"))))
+
+
 def unsafe_flags(actions: DataFrame) -> DataFrame:
     """Actions whose names, tag keys or value hold characters that break or alter raw SQL."""
     fields = F.concat_ws("\u0000", F.col("catalog_name"), F.col("schema_name"), F.col("table_name"),

@@ -110,18 +110,27 @@ def statement_counts_by_form(actions: DataFrame) -> DataFrame:
     return actions.groupBy("form").agg(F.count(F.lit(1)).alias("n"))
 
 
-def label_variants(table: DataFrame) -> DataFrame:
-    """Labels that differ only in case or surrounding white space: per normalised form
-    (lower-cased, trimmed), the distinct spellings in use and the objects carrying each form.
-    Each spelling would become a separate target tag."""
+def _folded_labels(table: DataFrame) -> DataFrame:
+    """Every label of every catalog, schema and table, with ``normalized``, its form in lower case and
+    without surrounding white space."""
     first = F.slice(F.when(F.col("planned"), F.col("objects")), 1, 1)
     objs = inline_rows(table, first, "level").select("guid", "labels").dropDuplicates(["guid"])
     entries = objs.select("guid", F.explode("labels").alias("label")).where(F.col("label").isNotNull())
     space = f"[{text.SPACE_CLASS}]+"
-    norm = F.lower(F.regexp_replace("label", f"^{space}|{space}$", ""))
-    return (entries.groupBy(norm.alias("normalized"))
+    return entries.withColumn("normalized", F.lower(F.regexp_replace("label", f"^{space}|{space}$", "")))
+
+
+def label_variants(table: DataFrame) -> DataFrame:
+    """Labels that differ only in case or surrounding white space: per normalised form
+    (lower-cased, trimmed), the distinct spellings in use and the objects carrying each form.
+    Each spelling would become a separate target tag."""
+    return (_folded_labels(table).groupBy("normalized")
             .agg(F.sort_array(F.collect_set("label")).alias("spellings"),
                  F.count_distinct("guid").alias("n_objects"))
             .where(F.size("spellings") > 1)
             .select("normalized", F.size("spellings").alias("n_spellings"), "spellings", "n_objects"))
 
+
+def label_objects(table: DataFrame) -> DataFrame:
+    """The number of objects that carry each label, whatever its case and surrounding white space."""
+    return _folded_labels(table).groupBy(F.col("normalized").alias("label")).agg(F.count_distinct("guid").alias("n_objects"))
