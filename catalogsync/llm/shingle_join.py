@@ -35,7 +35,7 @@ from catalogsync.llm.components import connected_components
 BLOCK = 1 << 18
 #: Each band of sizes ends this much above the one before, in percent.
 BAND = 130
-#: Members of a signature's group up to which all are compared with each other.
+#: Members outside a signature's largest group up to which all are compared in the first round.
 FEW = 32
 #: Bits of a sketch. Each is the parity of the number of shingles in one part of their space, so sets
 #: have at least as many differences as their sketches.
@@ -214,37 +214,43 @@ def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "u").join(right, "v").where(_may_be_similar(percent)).select("u", "v").distinct()
 
 
-def _unsettled(members: DataFrame, edges: DataFrame | None) -> DataFrame:
-    """The members of signatures that still have several groups, after linking ``edges``."""
-    if edges is not None:
-        group = connected_components(edges).withColumnRenamed("node", "name")
+def _unsettled(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The members of signatures that still have several of the ``groups`` (by default those they had), with
+    ``main``, the largest group under the signature, and the number of members outside it."""
+    if groups is not None:
+        group = groups.withColumnRenamed("node", "name")
         members = members.drop("component").join(group, "name", "left").withColumn("component", F.coalesce("component", "name"))
-    several = members.groupBy("signature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    return members.join(several.select("signature", "n"), "signature")
+    groups = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
+    several = groups.groupBy("signature").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("g")).where("g.n < n")
+    return members.join(several.select("signature", "n", F.col("g.component").alias("main"), (F.col("n") - F.col("g.n")).alias("outside")),
+                        "signature")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (u, v) that connect exactly the sets connected by similarity. ``members`` lists sets
-    (``name``) under the signatures that they share."""
+def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups of sets connected by similarity: ``node`` and ``component`` of every set that has a
+    similar one. ``members`` lists sets (``name``) under the signatures that they share."""
     sketches, pivots = sets.select("name", "size", *SKETCH).checkpoint(), FEW
     sketches = F.broadcast(sketches) if sketches.count() <= SENT // 10 else sketches  # of 80 bytes each
     least = members.groupBy("signature").agg(F.min("name").alias("u"))
     pairs = members.join(least, "signature").where("name <> u").select("u", F.col("name").alias("v")).distinct()
-    edges = _similar(_near(pairs, sketches, percent), sets, percent).checkpoint()
-    members = _unsettled(members, edges).checkpoint()
+    groups = connected_components(_similar(_near(pairs, sketches, percent), sets, percent))
+    members = _unsettled(members, groups).checkpoint()
     while not members.isEmpty():
         # Every signature compares some of its sets with all others outside their group, and is done with these.
-        slot = F.when(F.col("n") <= FEW, F.col("name")).otherwise(F.pmod(F.xxhash64("name", F.lit(pivots)), F.lit(pivots)))
-        chosen = members.groupBy("signature", slot.alias("slot")).agg(F.min(F.struct("name", "component")).alias("p"))
+        # Where few are outside its largest group, it compares them all and is done with the rest as well.
+        some = F.pmod(F.xxhash64("name", F.lit(pivots)), F.lit(pivots))
+        slot = F.when(F.col("outside") > pivots, some).when(F.col("component") != F.col("main"), F.col("name"))
+        chosen = members.withColumn("slot", slot).where("slot IS NOT NULL").groupBy("signature", "slot").agg(F.min(F.struct("name", "component")).alias("p"))
         chosen = chosen.select("signature", F.col("p.name").alias("other"), F.col("p.component").alias("group"))
         pairs = members.join(chosen, "signature").where("component <> group").select(
             F.least("name", "other").alias("u"), F.greatest("name", "other").alias("v"))
         new = _similar(_near(pairs, sketches, percent), sets, percent).checkpoint()
-        members = members.drop("n").join(chosen.select("signature", F.col("other").alias("name")), ["signature", "name"], "left_anti")
-        edges, found = edges.union(new), not new.isEmpty()
-        members, pivots = _unsettled(members, edges if found else None).checkpoint(), 4 * pivots
-    return edges
+        members = members.drop("n", "main", "outside").join(chosen.select("signature", F.col("other").alias("name")), ["signature", "name"], "left_anti")
+        found = not new.isEmpty()
+        if found:  # groups found before are one step deep, so joining them takes few steps
+            groups = connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(new))
+        members, pivots = _unsettled(members, groups if found else None).checkpoint(), 4 * pivots
+    return groups
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -272,7 +278,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     wanted = members.select("name").distinct().join(names, "name").select(F.col("first_id").alias("doc_id"))
     sets = (_only(docs, wanted).mapInArrow(_whole_sets(width), "name long, shingles array<long>, size long, " + ", ".join(f"{c} long" for c in SKETCH))
             .checkpoint())
-    groups = connected_components(_links(members, sets, percent)).withColumnRenamed("node", "name")
+    groups = _groups(members, sets, percent).withColumnRenamed("node", "name")
     grouped = names.join(groups, "name", "left").withColumn("component", F.coalesce("component", "name"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = grouped.join(least, "component").select("name", "component_id")
