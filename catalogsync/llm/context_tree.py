@@ -6,13 +6,15 @@ how well each context explained the training text. Training counts are frozen be
 the probability of a text depends on no other scored text, and those of all texts sum to one.
 
 All statistics are of byte strings of ``DEPTH + 1`` bytes (``gram``, packed into one long), counted
-over the whole corpus with a combiner in each task. Contexts that share their last two bytes form
-a subtree of their own and are folded together; only the two levels above, at most 65,536 nodes
-each, meet on the driver. Frequent strings and words are then looked up in tables of a fixed size,
-and what they lack is joined, so every byte and word of every text counts at any corpus size.
+over the whole corpus with a combiner in each task. Contexts that share their last three bytes form
+a subtree of their own, of at most 2 ** 24 strings, and are folded together; the levels above are
+summed one by one, and their nodes, fewer than 2 ** 24, are sent to all tasks. Frequent strings and
+words are then looked up in tables of a fixed size, and what they lack is joined, so every byte and
+word of every text counts at any corpus size.
 
 Defined cases: a null or empty text codes only its end; repeated rows are scored alike; null ids
-are kept; an empty training set gives every bit one half; extra columns are ignored.
+are kept; an empty training set gives every bit one half; extra columns are ignored; an empty table
+gives no scores; very long texts are used whole, in memory one at a time.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from catalogsync.functions.storage import checkpoint_root
 
 DEPTH = 5
 END = 0xFF  # never part of UTF-8: marks the end of a text and fills the context before it
+#: Context bytes that name a subtree.
+TOP = 3
 #: Slots of the table of frequent strings, frequent words, and strings folded in one task.
 SLOT_BITS, WORDS, FOLDED = 22, 100_000, 400_000
 #: Bytes of text worked on at once, and counts held by a task before it passes them on.
@@ -112,32 +116,46 @@ def fold(gram: np.ndarray, n: np.ndarray, top: int) -> Iterator[tuple]:
         yield names, zeros, ones, total, at, np.where(below_seen, mixed, np.nan)
 
 
-def _top_nodes(roots: DataFrame) -> tuple[np.ndarray, ...]:
-    """Own estimate of a one and its weight for the nodes of depth 0 and 1, by context and prefix,
-    from subtree roots summed by their last byte; NaN where nothing was counted."""
-    rows = roots.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "total"))).toPandas()
-    node = rows["node"].to_numpy(np.int64)
-    zeros, ones, below = (rows[c].to_numpy(float) for c in ("zeros", "ones", "total"))
-    total, weight = _weigh(_log_block(zeros, ones), below)
-    one1, weight1 = np.full(1 << 16, np.nan), np.full(1 << 16, np.nan)
-    seen = zeros + ones > 0
-    one1[node[seen]], weight1[node[seen]] = ((ones + 0.5) / (zeros + ones + 1))[seen], weight[seen]
-    zeros0, ones0, below0 = (np.bincount(node & 255, x, 256) for x in (zeros, ones, total))
-    _, weight0 = _weigh(_log_block(zeros0, ones0), below0)
-    return (ones0 + 0.5) / (zeros0 + ones0 + 1), weight0, one1, weight1
-
-
-def _log_probabilities(gram: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, ...]) -> np.ndarray:
+def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nodes with their counts and the sum of their children's weighted probabilities: their own
+    weighted probability, estimate of a one, and its weight."""
+    for b in batches:
+        zeros, ones, below = (c.to_numpy() for c in b.columns[1:])
+        total, weight = _weigh(_log_block(zeros, ones), below)
+        yield pa.RecordBatch.from_arrays(
+            [*b.columns[:3], *map(pa.array, (total, (ones + 0.5) / (zeros + ones + 1), weight))],
+            ["node", "zeros", "ones", "total", "one", "weight"])
+
+
+def _upper_levels(roots: DataFrame) -> list[tuple[np.ndarray, ...]]:
+    """The nodes with training bytes above the subtrees, from the deepest level up: their sorted
+    names, estimates of a one, and weights. Each list ends with a name that no node has."""
+    levels, nodes = [], roots
+    for depth in reversed(range(TOP)):
+        parent = F.col("node").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("node")
+        sums = nodes.groupBy(parent).agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "total"))).where("zeros + ones > 0")
+        nodes = sums.mapInArrow(
+            _weighed, "node long, zeros double, ones double, total double, one double, weight double").checkpoint()
+        table = nodes.select("node", "one", "weight").toArrow()
+        node, one, weight = (table.column(c).to_numpy() for c in table.column_names)
+        order = np.argsort(node)
+        levels.append((np.append(node[order], 1 << 62), np.append(one[order], np.nan), np.append(weight[order], np.nan)))
+    return levels
+
+
+def _log_probabilities(gram: np.ndarray, n: np.ndarray, levels: list[tuple[np.ndarray, ...]]) -> np.ndarray:
     """Log10 of the probability of each string's last byte after the ones before it."""
-    one0, weight0, one1, weight1 = top
     out, symbol = np.zeros(len(gram)), gram & 255
-    for k, (*_, mixed) in enumerate(fold(gram, n, 2)):
-        bit, prefix = symbol >> (7 - k) & 1, (1 << k) | symbol >> (8 - k)
-        node = (gram >> 8 & 255) << 8 | prefix
-        for one, weight in ((one1[node], weight1[node]), (one0[prefix], weight0[prefix])):
-            own = np.where(bit, one, 1 - one)
-            mixed = np.where(np.isnan(mixed), own, weight * own + (1 - weight) * mixed)
-        out += np.log10(mixed)
+    for k, (roots, *_, at, mixed) in enumerate(fold(gram, n, TOP)):
+        bit = symbol >> (7 - k) & 1
+        for depth, (names, one, weight) in zip(reversed(range(TOP)), levels):
+            node = roots & (1 << 8 * (depth + 1)) - 1
+            place = np.searchsorted(names, node)
+            place[names[place] != node] = len(names) - 1
+            own, share = one[place][at], weight[place][at]
+            own = np.where(bit, own, 1 - own)
+            mixed = np.where(np.isnan(mixed), own, share * own + (1 - share) * mixed)
+        out += np.log10(np.where(np.isnan(mixed), 0.5, mixed))
     return out
 
 
@@ -199,9 +217,10 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts and weighted probabilities of the subtrees' roots, summed by the node above."""
     gram, n = _whole(batches)
-    for names, zeros, ones, total, *_ in fold(gram, n, 2) if len(gram) else ():
-        nodes, at = np.unique(names & 0xFFFF, return_inverse=True)
+    for names, zeros, ones, total, *_ in fold(gram, n, TOP) if len(gram) else ():
+        nodes, at = np.unique(names & (1 << 8 * TOP) - 1, return_inverse=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(nodes), *(pa.array(np.bincount(at, x, len(nodes))) for x in (zeros, ones, total))],
             ["node", "zeros", "ones", "total"])
@@ -265,26 +284,37 @@ class Model:
 
 def fit(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Learn from the rows of ``docs`` for which ``train``, a condition on ``doc_id``, holds. The
-    model can then score the texts of ``docs``, all of them."""
+    model then knows every string in the texts of ``docs``, all of them."""
     checkpoint_root(docs.sparkSession)
-    counts = _count(_source(docs, train, id_col, text_col)).checkpoint()
+    return _model(_count(_source(docs, train, id_col, text_col)).checkpoint())
+
+
+def extend(model: Model, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
+    """The same model, which now also knows every string in the texts of ``docs``. It learns nothing
+    from them: where they bring new contexts, shorter ones decide."""
+    new = _count(_source(docs, F.lit(False), id_col, text_col))
+    return _model(model.table.select("key", "n").union(new).groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
+
+
+def _model(counts: DataFrame) -> Model:
     words, grams = counts.where("key < 0"), counts.where("key >= 0")
     tokens = words.agg(F.sum("n"), F.count(F.lit(1))).first()
-    subtree = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    subtree = F.shiftright("key", 8).bitwiseAND((1 << 8 * TOP) - 1)
     trees = grams.repartition(grams.count() // FOLDED + 24, subtree).checkpoint()
-    top = _top_nodes(trees.mapInArrow(_roots, "node long, zeros double, ones double, total double"))
+    context = counts.sparkSession.sparkContext
+    levels = context.broadcast(_upper_levels(trees.mapInArrow(_roots, "node long, zeros double, ones double, total double")))
 
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, n = _whole(batches)
         if len(gram):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram), pa.array(n), pa.array(_log_probabilities(gram, n, top).astype(np.float32))],
+                [pa.array(gram), pa.array(n), pa.array(_log_probabilities(gram, n, levels.value).astype(np.float32))],
                 ["key", "n", "value"])
 
     strings = trees.mapInArrow(value, "key long, n long, value float").checkpoint()
     lookup = Lookup(_frequent(strings, 1 << SLOT_BITS - 1).toArrow(), _frequent(words, WORDS).toArrow())
     table = strings.union(words.select("key", "n", F.lit(None).cast("float").alias("value")))
-    return Model(table, docs.sparkSession.sparkContext.broadcast(lookup), tokens[0] or 0, tokens[1])
+    return Model(table, context.broadcast(lookup), tokens[0] or 0, tokens[1])
 
 
 def _source(docs: DataFrame, train: Column, id_col: str, text_col: str) -> DataFrame:
@@ -292,10 +322,12 @@ def _source(docs: DataFrame, train: Column, id_col: str, text_col: str) -> DataF
     return named.withColumn("train", F.coalesce(train, F.lit(False)))
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", known: bool = False) -> DataFrame:
     """Per document: ``doc_id``, ``score`` (log10 of the text's probability), ``n_bytes`` (with the
     end), and for comparison the words' own smoothed shares: ``n_tokens``, ``n_known``,
-    ``base_score``. ``docs`` must be the table the model was fitted with, or rows of it."""
+    ``base_score``. The model is first extended to ``docs``, unless they are ``known``: the table it
+    was fitted with or extended to, or rows of it."""
+    model = model if known else extend(model, docs, id_col, text_col)
     total, lookup = model.n_tokens + 0.5 * (model.n_words + 1), model.lookup
     kind = docs.schema[id_col].dataType.simpleString()
     names = ["row", "key", "doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score"]

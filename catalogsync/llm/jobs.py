@@ -74,7 +74,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     without the documents set aside."""
     docs = documents(spark, folder)
     model = context_tree.fit(docs, train=_fold() != MODEL_FOLD)
-    return context_tree.score(docs, model).select(
+    return context_tree.score(docs, model, known=True).select(
         "doc_id", (F.coalesce(_fold(), F.lit(-1)) == MODEL_FOLD).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score", "n_bytes")
 

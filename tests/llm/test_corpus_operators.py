@@ -204,10 +204,14 @@ def test_context_tree_follows_its_definition(docs, empty):
                 log += math.log10(bit(prefix, t, j, t[j] >> (7 - k) & 1) if (prefix, b"") in nodes else 0.5)
         expected.append((-1 if i is None else i, round(log, 2)))
     small = docs.where("length(text) < 900 or text is null")
-    model = context_tree.fit(small, F.col("doc_id") % 3 != 0)
-    found = context_tree.score(small, model).collect()
-    for (i, a), (j, b) in zip(sorted(expected), sorted((-1 if r.doc_id is None else r.doc_id, r.score) for r in found)):
-        assert i == j and abs(a - b) < 0.02
+    whole = context_tree.fit(small, F.col("doc_id") % 3 != 0)
+    # This one has never seen the texts that it didn't learn from.
+    part = context_tree.fit(small.where("doc_id % 3 <> 0"), F.lit(True))
+    for model, known in ((whole, True), (part, False)):
+        found = context_tree.score(small, model, known=known).collect()
+        assert len(found) == len(expected)
+        for (i, a), (j, b) in zip(sorted(expected), sorted((-1 if r.doc_id is None else r.doc_id, r.score) for r in found)):
+            assert i == j and abs(a - b) < 0.02
     assert context_tree.score(empty, context_tree.fit(empty, F.lit(True))).count() == 0
 
 
