@@ -26,6 +26,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogsync.functions.storage import checkpoint_root
+
 LEAST_SHARED = 1000
 ARCHIVE_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
@@ -152,7 +154,9 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(payload_col).cast("binary"), F.lit("").cast("binary")).alias("payload")
     ).withColumn("digest", F.sha1("payload"))
-    sizes = rows.select("page_id", "digest", F.octet_length("payload").cast("long").alias("n"))
+    # Payloads are read once to compare them, and once to write them.
+    checkpoint_root(pages.sparkSession)
+    sizes = rows.select("page_id", "digest", F.octet_length("payload").cast("long").alias("n")).checkpoint()
     shared = (sizes.where((F.col("n") >= LEAST_SHARED) & F.col("page_id").isNotNull()).groupBy("digest")
               .agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("low")).where("low < refers_to"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
