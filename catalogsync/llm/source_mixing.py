@@ -24,6 +24,8 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 REPEATS = 3
 #: Documents of one pattern and size class laid out by one task, about.
 LAID_OUT = 50_000
+#: Documents of one pattern and size class offered to fill a gap.
+OFFERED = 4
 
 
 def word_count(text: Column) -> Column:
@@ -105,7 +107,7 @@ def mix(docs: DataFrame, weights=cyclic_weights, seed: int = 0, repeats: int = R
     ``source_col`` holds a name or an array of names. ``weights`` gives each source's weight from
     the list of sources. The copies' words of a source come as near its target as the smallest
     documents allow: in the seeded order, the sample's small documents come last and the rest's
-    first, so the cut falls between small ones."""
+    first, so the cut falls between small ones. What it leaves is closed by exchanging a few."""
     kind = docs.schema[source_col].dataType.typeName()
     named = F.sort_array(F.array_distinct(source_col)) if kind == "array" else F.array(source_col)
     members = F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(None).cast("string")))
@@ -140,15 +142,50 @@ def mix(docs: DataFrame, weights=cyclic_weights, seed: int = 0, repeats: int = R
     docs = docs.withColumns({"mix_class": F.when(chosen, -1 - step).otherwise(step),
                              "mix_part": F.pmod("mix_hash", "mix_parts")})
     docs = running_total(docs, F.col("mix_size"), ["mix_pattern"], ["mix_class", "mix_part"],
-                         ["mix_hash", F.col(id_col)], "mix_start")
+                         ["mix_hash", F.col(id_col), "mix_size"], "mix_start")
     places = F.expr(f"""filter(transform(sequence(0, {repeats - 1}), i -> i * mix_total + mix_start + mix_size / 2D),
-                               x -> x < mix_flow)""")
+                               x -> x < mix_flow AND x + mix_size / 2D < mix_flow + 0.5D)""")
     docs = docs.withColumn("mix_places", places)
+    docs = docs.join(F.broadcast(_exchanges(docs, repeats)), "mix_pattern", "left")
+    docs = docs.withColumn("mix_places", F.expr("""CASE
+        WHEN mix_size > 0 AND array_contains(mix_more, mix_start) THEN concat(mix_places, array(mix_flow - 0.25D))
+        WHEN mix_size > 0 AND array_contains(mix_less, mix_start) THEN slice(mix_places, 1, size(mix_places) - 1)
+        ELSE mix_places END"""))
     docs = docs.withColumns({
         "mix_copies": F.size("mix_places"),
         "mix_sources": F.expr("transform(mix_places, x -> get(filter(mix_steps, s -> x < s.upto), 0).source)")})
     return docs.drop("mix_pattern", "mix_members", "mix_total", "mix_flow", "mix_rate", "mix_parts", "mix_steps",
-                     "mix_hash", "mix_class", "mix_part", "mix_start", "mix_places")
+                     "mix_hash", "mix_class", "mix_part", "mix_start", "mix_places", "mix_more", "mix_less")
+
+
+def _greedy(offers: str, room: str) -> str:
+    """SQL for the offers, largest first, that fit in the room the ones before left."""
+    return f"""aggregate({offers}, named_struct('room', {room}, 'starts', cast(array() AS array<bigint>)),
+        (a, o) -> if(o.mix_size < a.room + 0.5D,
+                     named_struct('room', a.room - o.mix_size, 'starts', concat(a.starts, array(o.mix_start))), a))"""
+
+
+def _exchanges(laid: DataFrame, repeats: int) -> DataFrame:
+    """For each pattern, where those documents start that are taken once more (``mix_more``) or once less
+    (``mix_less``), to fill what whole documents leave of its flow.
+
+    A few documents of every size class are offered. Either free ones are added, or the smallest free
+    one is, and taken ones make room for it: whichever comes closer."""
+    copies, laps = F.size("mix_places"), F.floor(F.try_divide("mix_flow", "mix_total"))
+    document, order = F.struct("mix_size", "mix_start"), F.struct("mix_hash", "mix_start")
+    free = (F.col("mix_size") > 0) & (copies < repeats) & (copies <= laps)
+    held = (F.col("mix_size") > 0) & (copies > laps)
+    offered = laid.groupBy("mix_pattern", "mix_class", F.pmod("mix_hash", F.lit(OFFERED))).agg(
+        F.first("mix_flow").alias("flow"), F.sum(copies * F.col("mix_size")).alias("taken"),
+        F.min_by(document, F.when(free, order)).alias("free"), F.min_by(document, F.when(held, order)).alias("held"))
+    gaps = offered.groupBy("mix_pattern").agg(
+        (F.first("flow") - F.sum("taken")).alias("gap"),
+        *(F.sort_array(F.collect_list(c), asc=False).alias(c) for c in ("free", "held")))
+    gaps = gaps.withColumns({"more": F.expr(_greedy("free", "gap")), "next": F.expr("get(free, size(free) - 1)")})
+    gaps = gaps.withColumn("less", F.expr(_greedy("held", "next.mix_size - gap")))
+    swap = F.expr("next.mix_size >= gap AND less.room < more.room")
+    return gaps.select("mix_pattern", F.when(swap, F.array("next.mix_start")).otherwise(F.col("more.starts")).alias("mix_more"),
+                       F.when(swap, F.col("less.starts")).alias("mix_less"))
 
 
 def source_targets(docs: DataFrame, weights=cyclic_weights, repeats: int = REPEATS,
