@@ -9,7 +9,8 @@ Each document finds its place from its length and its rank among equal lengths.
 
 Defined cases: a null or empty text is its closing token alone; longer documents than a sequence
 are cut from the end into full pieces, so the first may be shorter; repeated rows are packed like
-others; null ids are kept; an empty table gives no rows.
+others; null ids are kept; very long texts are tokenized whole; extra columns are ignored; an empty
+table gives no rows.
 """
 
 from __future__ import annotations

@@ -5,7 +5,9 @@ for each failed rule, so a policy (which rules count, and how many may fail) is
 or compared later with bit operations alone, without reading the texts again.
 
 Defined cases: a null or empty text has no words and fails ``few_words``; a null identifier is
-kept as it is; repeated rows give repeated ledger rows; other columns of the input are ignored.
+kept as it is; repeated rows give repeated ledger rows; other columns of the input are ignored; an
+empty table gives an empty ledger. Very long texts are used whole; in one of several million words, two
+different windows may count as equal.
 """
 
 from __future__ import annotations

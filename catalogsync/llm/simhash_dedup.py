@@ -8,7 +8,8 @@ decides.
 
 Defined cases: a null or empty text has fingerprint zero and is linked like any other; repeated
 rows and texts share a fingerprint, which is indexed once; a null id never names a component
-unless all ids in it are null; extra columns are ignored.
+unless all ids in it are null; extra columns are ignored; very long texts are used whole; an empty
+table gives no rows.
 """
 
 from __future__ import annotations

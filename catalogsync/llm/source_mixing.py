@@ -8,7 +8,8 @@ pattern's words; those that lie within the flow are taken.
 
 Defined cases: a null or empty text has size 0 and nothing to take; a null source, or an empty or
 null list of sources, is a source of its own, ordered last; repeated rows are documents of their
-own; an empty table gives an empty mix; other columns are kept, and none may start with ``mix_``.
+own; a very long text is taken where that brings its source nearer to its target; an empty table gives
+an empty mix; other columns are kept, and none may start with ``mix_``.
 """
 
 from __future__ import annotations

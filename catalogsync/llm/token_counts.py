@@ -5,7 +5,7 @@ from a heap and merged in a linked list, again and again. Each merge takes away
 count is the number of bytes less the number of merges, and no token is ever looked up.
 
 Defined cases: a null or empty text has no tokens; repeated rows are counted alike; null ids are
-kept; extra columns are ignored; long pieces take n log n steps.
+kept; extra columns are ignored; long pieces take n log n steps; an empty table gives no rows.
 """
 
 from __future__ import annotations

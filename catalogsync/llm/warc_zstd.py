@@ -11,7 +11,7 @@ the others become ``revisit`` records that refer to it.
 Defined cases: a null payload is stored as empty; a page without an id is always stored in full
 and read back without an id; repeated rows give repeated records; line breaks inside a URL are
 percent-encoded; an empty table gives no archives, and reading them no rows; extra columns are
-ignored.
+ignored; a very long payload is one record, held in memory whole.
 """
 
 from __future__ import annotations

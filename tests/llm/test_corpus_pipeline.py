@@ -55,6 +55,22 @@ def test_mix_returns_whole_documents(spark, docs, scratch):
     assert taken and all(n <= 3 * given[row] for row, n in taken.items())
 
 
+def test_toxicity_stage_without_labels_keeps_all(spark, docs, scratch):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = STAGES["toxicity"](spark, docs, scratch)
+    assert kept.columns == docs.columns and _kept(kept) == _kept(docs)
+
+
+def test_toxicity_stage_drops_toxic_texts(spark, scratch):
+    # Made-up words; "vile" stands for a toxic one.
+    rows = [(i, _text(i) + " vile" * (5 * (i % 4 == 0)), "s0") for i in range(400)]
+    marked = spark.createDataFrame(_rows([*rows, (None, _text(400), "s0"), (401, None, "s0")]), DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    kept = STAGES["toxicity"](spark, marked, scratch)
+    assert _kept(kept) == _kept(marked.where("text is null or not contains(text, 'vile')"))
+
+
 @pytest.mark.parametrize("rows", [None, 0])
 def test_all_stages(spark, docs, scratch, rows):
     table = docs if rows is None else docs.limit(rows)
