@@ -21,15 +21,18 @@ from catalogsync.llm.jobs import tokenizer_path
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules. A null or empty text fails them; repeated rows stand
+    or fall together; null ids and other columns don't matter; no documents give none."""
     ledger = quality_rules.build_ledger(docs, keep=True)
     return ledger.where(quality_rules.passes(quality_rules.POLICIES["v1"])).select("document.*")
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not, judged by their texts alone, however long.
+    A null or empty text has no toxic passage; a document without an id or label is judged like any other.
+    Without labels all documents stay; with labels of one kind, all share its verdict."""
     model = toxic_segments.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxic_segments.score(docs, model, keep=True).where("score < 0.5").select("document.*")
+    return toxic_segments.score(docs, model, keep=True).where("score <= 0.5").select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +47,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents, some of them repeatedly, so that sources reach their target weights."""
+    """Take documents, some of them repeatedly, so that sources reach their target weights. Documents without
+    a source count as one more source; repeated rows are documents of their own; no documents give none."""
     rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
     mixed = source_mixing.mix(rows, size=source_mixing.word_count(F.col("document.text"))).where("mix_copies > 0")
     copies = mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
@@ -52,7 +56,8 @@ def source_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents' tokens in sequences."""
+    """Place the documents' tokens in sequences. Only texts longer than a sequence are cut; a null or empty
+    text is its closing token alone; repeated rows and null ids are packed like others."""
     return packing.pack(packing.pieces(docs, tokenizer_path()))
 
 
