@@ -6,9 +6,11 @@ into two halves. So some parts hold at most one difference, and one of their hal
 listing every half by itself gives two similar sets a signature in common. Only sets with a common
 signature are compared, and the comparison is exact.
 
-Many sets under one signature, as in large groups of near copies, are not compared pair by pair. All
-are compared with one of them first, and later rounds only with those that are not yet in the same
-group, until nothing is left to compare.
+Many sets under one signature, as copies of one text with many changes, are not compared pair by pair.
+They sign anew with their rarest shingles, those that the fewest of them hold. Two similar sets have one
+of these in common, but a set that is too far from the common text lists none of that text's shingles.
+What still has many sets is similar for the most part: all are compared with one of them first, and later
+rounds only compare those that are not yet in the same group, until nothing is left to compare.
 
 Defined cases: a document without words, or with a null text, has an empty set and is linked with
 nothing; fewer words than a shingle are one shingle; equal sets are linked, compared once and named by
@@ -19,6 +21,7 @@ has no other row; extra columns are ignored.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Iterator
 
@@ -35,8 +38,8 @@ from catalogsync.llm.components import connected_components
 BLOCK = 1 << 18
 #: Each band of sizes ends this much above the one before, in percent.
 BAND = 130
-#: Members outside a signature's largest group up to which all are compared in the first round.
-FEW = 32
+#: Sets under a signature up to which all are compared. More are told apart by their rarest shingles.
+FEW = 8
 #: Bits of a sketch. Each is the parity of the number of shingles in one part of their space, so sets
 #: have at least as many differences as their sketches.
 BITS = 512
@@ -214,42 +217,112 @@ def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "u").join(right, "v").where(_may_be_similar(percent)).select("u", "v").distinct()
 
 
-def _unsettled(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The members of signatures that still have several of the ``groups`` (by default those they had), with
-    ``main``, the largest group under the signature, and the number of members outside it."""
-    if groups is not None:
-        group = groups.withColumnRenamed("node", "name")
-        members = members.drop("component").join(group, "name", "left").withColumn("component", F.coalesce("component", "name"))
-    groups = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
-    several = groups.groupBy("signature").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("g")).where("g.n < n")
-    return members.join(several.select("signature", "n", F.col("g.component").alias("main"), (F.col("n") - F.col("g.n")).alias("outside")),
-                        "signature")
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``rows`` with the ``component`` that each ``name`` has by now."""
+    return (rows.drop("component").join(groups.withColumnRenamed("node", "name"), "name", "left")
+            .withColumn("component", F.coalesce("component", "name")))
+
+
+@functools.lru_cache(1 << 16)
+def _partners(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """Ranges that divide the sizes of similar sets up to ``size``: width, number and least size of each.
+    They are the wider the further they are from ``size``, which has a range of its own."""
+    ranges, top, least = [], size, -(-size * percent // 100)
+    while top >= least:
+        width = 1
+        while 2 * width <= size - top and (top + 1) % (2 * width) == 0:
+            width *= 2
+        ranges.append((width, top // width, max(least, top + 1 - width)))
+        top -= width
+    return ranges
+
+
+def rare_signatures(shared: np.ndarray, size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set from its rarest shingles, and the rank of each one's shingle in the set, or -1.
+
+    ``shared`` are those of its ``size`` shingles that other sets also hold, rarest first. Two similar
+    sets share one of their rarest, and the nearer their sizes, the fewer of these need be listed.
+    The smaller set signs with ranks, the larger or equal one with -1."""
+    alone, found, ranks = size - len(shared), [], []
+
+    def sign(other: int, width: int, number: int, ranked: bool) -> None:
+        first = shared[:max(0, size + 1 + (-percent * (size + other) // (100 + percent)) - alone)]
+        found.append(_mix(first, (width << 40) + number))
+        ranks.append(np.arange(alone, alone + len(first)) if ranked else np.full(len(first), -1))
+
+    width = 1
+    while width == 1 or width <= size * (100 - percent) // percent:
+        sign(size, width, size // width, True)
+        width *= 2
+    for width, number, least in _partners(size, percent):
+        sign(least, width, number, False)
+    return np.concatenate(found), np.concatenate(ranks)
+
+
+def _rare(sets: DataFrame, percent: int) -> DataFrame:
+    """``signature``, ``name`` and ``rank`` by the rarest shingles of the ``sets``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, size, shared in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
+                found, ranks = rare_signatures(shared.values.to_numpy().view(np.uint64), size, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), name)), pa.array(ranks)],
+                                                 ["signature", "name", "rank"])
+
+    each = sets.select("name", "size", F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    shared = each.join(held, "shingle").groupBy("name", "size").agg(F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("s"))
+    return shared.select("name", "size", F.col("s.shingle")).mapInArrow(rows, "signature long, name long, rank long")
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` by rare shingles whose signature has a counterpart in another group."""
+    members, ends = _grouped(members, groups), []
+    for side in ("rank < 0", "rank >= 0"):
+        of = F.when(F.expr(side), F.col("component"))
+        ends += [F.min(of).alias(f"least{len(ends)}"), F.max(of).alias(f"most{len(ends)}")]
+    other = "CASE WHEN rank < 0 THEN component <> least2 OR component <> most2 ELSE component <> least0 OR component <> most0 END"
+    return members.join(members.groupBy("signature").agg(*ends), "signature").where(other).select("signature", "name", "rank", "component")
 
 
 def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The groups of sets connected by similarity: ``node`` and ``component`` of every set that has a
     similar one. ``members`` lists sets (``name``) under the signatures that they share."""
-    sketches, pivots = sets.select("name", "size", *SKETCH).checkpoint(), FEW
+    sketches = sets.select("name", "size", *SKETCH).checkpoint()
     sketches = F.broadcast(sketches) if sketches.count() <= SENT // 10 else sketches  # of 80 bytes each
+
+    def joined(groups: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        new = _similar(_near(pairs, sketches, percent), sets, percent)
+        if groups is None:
+            return connected_components(new)
+        new = new.checkpoint()
+        # Groups found before are one step deep, so joining them takes few steps.
+        return groups if new.isEmpty() else connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(new))
+
     least = members.groupBy("signature").agg(F.min("name").alias("u"))
-    pairs = members.join(least, "signature").where("name <> u").select("u", F.col("name").alias("v")).distinct()
-    groups = connected_components(_similar(_near(pairs, sketches, percent), sets, percent))
-    members = _unsettled(members, groups).checkpoint()
+    groups = joined(None, members.join(least, "signature").where("name <> u").select("u", F.col("name").alias("v")).distinct())
+    members = _grouped(members, groups)
+    several = members.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    members = members.join(several.select("signature", "n"), "signature").checkpoint()
+
+    few = members.where(F.col("n") <= FEW)
+    other = few.select("signature", F.col("name").alias("v"), F.col("component").alias("group"))
+    pairs = few.join(other, "signature").where("name < v AND component <> group").select(F.col("name").alias("u"), "v")
+    groups = joined(groups, pairs)
+
+    many = _only(sets, members.where(F.col("n") > FEW).select("name"))
+    members, pivots = _unsettled(_rare(many, percent), groups).checkpoint(), 1
     while not members.isEmpty():
-        # Every signature compares some of its sets with all others outside their group, and is done with these.
-        # Where few are outside its largest group, it compares them all and is done with the rest as well.
-        some = F.pmod(F.xxhash64("name", F.lit(pivots)), F.lit(pivots))
-        slot = F.when(F.col("outside") > pivots, some).when(F.col("component") != F.col("main"), F.col("name"))
-        chosen = members.withColumn("slot", slot).where("slot IS NOT NULL").groupBy("signature", "slot").agg(F.min(F.struct("name", "component")).alias("p"))
-        chosen = chosen.select("signature", F.col("p.name").alias("other"), F.col("p.component").alias("group"))
-        pairs = members.join(chosen, "signature").where("component <> group").select(
+        # Every signature compares some of its smaller sets, first those with the fewest rare shingles,
+        # with all larger ones outside their group, and is done with these.
+        slot = F.pmod(F.xxhash64("name", F.lit(pivots)), F.lit(pivots)).alias("slot")
+        chosen = members.where("rank >= 0").groupBy("signature", slot).agg(F.min(F.struct("rank", "name", "component")).alias("p"))
+        chosen = chosen.select("signature", F.col("p.name").alias("other"), F.col("p.component").alias("group")).checkpoint()
+        pairs = members.where("rank < 0").join(chosen, "signature").where("component <> group").select(
             F.least("name", "other").alias("u"), F.greatest("name", "other").alias("v"))
-        new = _similar(_near(pairs, sketches, percent), sets, percent).checkpoint()
-        members = members.drop("n", "main", "outside").join(chosen.select("signature", F.col("other").alias("name")), ["signature", "name"], "left_anti")
-        found = not new.isEmpty()
-        if found:  # groups found before are one step deep, so joining them takes few steps
-            groups = connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(new))
-        members, pivots = _unsettled(members, groups if found else None).checkpoint(), 4 * pivots
+        groups = joined(groups, pairs)
+        done = chosen.select("signature", F.col("other").alias("name"), F.lit(True).alias("done"))
+        members = members.join(done, ["signature", "name"], "left").where("rank < 0 OR done IS NULL").drop("done")
+        members, pivots = _unsettled(members, groups).checkpoint(), 4 * pivots
     return groups
 
 

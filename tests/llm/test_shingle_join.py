@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -62,6 +63,24 @@ def test_groups(spark, width, percent):
     assert sorted(tuple(r) for r in found) == groups(rows, width, percent)
 
 
+def test_many_changed_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared, near = random.Random(3), [], shingle_join._near
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for i in range(400):  # a few changes leave a copy similar to the text, more do not; some drop words as well
+        words = edited(rng, base, rng.randint(1, 6)).split()
+        texts.append(" ".join(words[i % 4:]))
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return near(pairs, *args)
+    monkeypatch.setattr(shingle_join, "_near", counted)
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame([(*r, "x", 1, 2) for r in rows], DOCS)
+    assert sorted(map(tuple, shingle_join.similar_documents(docs, 4, 85).collect())) == groups(rows, 4, 85)
+    assert sum(compared) < 40 * len(rows)
+
+
 def test_rows_without_id_and_empty_tables(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(None, text, "", 0, 0), (7, text, "", 0, 0), (7, text, "", 0, 0), (None, "x", "", 0, 0),
@@ -87,3 +106,13 @@ def test_similar_sets_share_a_signature(percent):
     for i, j in itertools.combinations(range(len(sets)), 2):
         if sets[i] != sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
             assert signed[i] & signed[j]
+    # The rarest shingles alone give similar sets a signature, too.
+    held = Counter(itertools.chain.from_iterable(sets))
+    rare = []
+    for one in sets:
+        shared = sorted((h for h in one if held[h] > 1), key=lambda h: (held[h], h))
+        found, ranks = shingle_join.rare_signatures(np.array(shared, np.uint64), len(one), percent)
+        rare.append((set(found[ranks < 0].tolist()), set(found[ranks >= 0].tolist())))
+    for (a, larger), (b, smaller) in itertools.permutations(zip(sets, rare), 2):
+        if len(a) >= len(b) and 100 * len(a & b) >= percent * len(a | b):
+            assert larger[0] & smaller[1]
