@@ -310,7 +310,7 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     groups = joined(groups, pairs)
 
     many = _only(sets, members.where(F.col("n") > FEW).select("name"))
-    members, pivots = _unsettled(_rare(many, percent), groups).checkpoint(), 1
+    members, pivots = _unsettled(_rare(many, percent).checkpoint(), groups).checkpoint(), 1
     while not members.isEmpty():
         # Every signature compares some of its smaller sets, first those with the fewest rare shingles,
         # with all larger ones outside their group, and is done with these.
