@@ -9,8 +9,9 @@ signature are compared, and the comparison is exact.
 Many sets under one signature, as copies of one text with many changes, are not compared pair by pair.
 They sign anew with their rarest shingles, those that the fewest of them hold. Two similar sets have one
 of these in common, but a set that is too far from the common text lists none of that text's shingles.
-What still has many sets is similar for the most part: all are compared with one of them first, and later
-rounds only compare those that are not yet in the same group, until nothing is left to compare.
+Before that, all are compared with one of them, and sets that are in one group by then are not compared
+again. The few pairs that this leaves are compared at once. Only where they are many, rounds compare some
+of them first, until nothing is left to compare.
 
 Defined cases: a document without words, or with a null text, has an empty set and is linked with
 nothing; fewer words than a shingle are one shingle; equal sets are linked, compared once and named by
@@ -22,8 +23,9 @@ has no other row; extra columns are ignored.
 from __future__ import annotations
 
 import functools
+import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,8 @@ from catalogsync.llm.components import connected_components
 BLOCK = 1 << 18
 #: Each band of sizes ends this much above the one before, in percent.
 BAND = 130
-#: Sets under a signature up to which all are compared. More are told apart by their rarest shingles.
+#: Sets under a signature up to which all are compared. More are told apart by their rarest shingles, and
+#: compared at once if that takes no more than so many pairs for each.
 FEW = 8
 #: Bits of a sketch. Each is the parity of the number of shingles in one part of their space, so sets
 #: have at least as many differences as their sketches.
@@ -147,6 +150,12 @@ def _names(shingles: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
     return names.view(np.int64)
 
 
+def _sketches(shingles: np.ndarray, of: np.ndarray, n: int) -> list[pa.Array]:
+    part = of * BITS + (_mix(shingles, 33) % np.uint64(BITS)).astype(np.int64)
+    odd = np.bincount(part, minlength=n * BITS).astype(np.uint8) & 1
+    return [pa.array(c) for c in np.packbits(odd).view(np.int64).reshape(n, -1).T.copy()]
+
+
 def _signed(width: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _blocks(batches):
@@ -156,8 +165,9 @@ def _signed(width: int, percent: int):
             one = np.zeros(len(texts), bool)
             one[np.unique(names, return_index=True)[1]] = True
             signs, owner = signatures(shingles[one[of]], of[one[of]], np.where(one, size, 0), percent)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(size, pa.int64()), pa.array(names), _lists(signs, owner, len(texts))],
-                                             ["doc_id", "n_shingles", "name", "signatures"])
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(size, pa.int64()), pa.array(names), _lists(signs, owner, len(texts)), *_sketches(shingles, of, len(texts))],
+                ["doc_id", "n_shingles", "name", "signatures", *SKETCH])
     return rows
 
 
@@ -165,26 +175,33 @@ def _whole_sets(width: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _blocks(batches):
             shingles, of = shingle_sets(texts, width)
-            part = of * BITS + (_mix(shingles, 33) % np.uint64(BITS)).astype(np.int64)
-            odd = np.bincount(part, minlength=len(texts) * BITS).astype(np.uint8) & 1
-            sketch = np.packbits(odd).view(np.int64).reshape(len(texts), -1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_names(shingles, of, len(texts))), _lists(shingles, of, len(texts)),
-                 pa.array(np.bincount(of, minlength=len(texts)), pa.int64()), *map(pa.array, sketch.T.copy())],
-                ["name", "shingles", "size", *SKETCH])
+            yield pa.RecordBatch.from_arrays([pa.array(_names(shingles, of, len(texts))), _lists(shingles, of, len(texts)),
+                                              pa.array(np.bincount(of, minlength=len(texts)), pa.int64())], ["name", "shingles", "size"])
     return rows
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by signature and name, those whose signature also has another name, and those at
-    the edges of a batch, where the other name may lie outside."""
-    for batch in batches:
-        signature, name = (c.to_numpy() for c in batch.columns)
-        new = np.append(True, (signature[1:] != signature[:-1]) | (name[1:] != name[:-1]))[:len(name)]
-        batch, signature = batch.filter(pa.array(new)), signature[new]
-        same = np.ones(len(signature) + 1, bool)
-        same[1:-1] = signature[1:] == signature[:-1]
-        yield batch.filter(pa.array(same[1:] | same[:-1]))
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (u, v) of sets under one signature, from rows sorted by signature and name that hold all of a
+    signature's. Of a crowd, more than ``FEW`` sets, the first is paired with each, itself included."""
+    signature = name = np.zeros(0, np.int64)
+    for batch in itertools.chain(batches, [None]):
+        end = len(signature)
+        if batch is not None:  # the last signature may go on in the next batch
+            signature, name = (np.append(a, b.to_numpy()) for a, b in zip((signature, name), batch.columns))
+            end = np.searchsorted(signature, signature[-1]) if len(signature) else 0
+        s, n, signature, name = signature[:end], name[:end], signature[end:], name[end:]
+        new = np.append(True, (s[1:] != s[:-1]) | (n[1:] != n[:-1]))[:end]
+        s, n = s[new], n[new]
+        first = np.searchsorted(s, s)
+        sets = np.searchsorted(s, s, "right") - first
+        crowd = np.flatnonzero(sets > FEW)
+        left, right = [first[crowd]], [crowd]
+        for step in range(1, FEW):
+            left.append(np.flatnonzero((sets <= FEW) & (np.arange(len(s)) - first + step < sets)))
+            right.append(left[-1] + step)
+        u, v = np.concatenate(left), np.concatenate(right)
+        yield pa.RecordBatch.from_arrays([pa.array(s[u]), pa.array(n[u]), pa.array(n[v]), pa.array(sets[u] > FEW)],
+                                         ["signature", "u", "v", "crowd"])
 
 
 def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -195,7 +212,6 @@ def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (u, v) that are similar enough. Only sets in a pair are moved."""
-    pairs = pairs.checkpoint()
     sets = _only(sets, pairs.select(F.explode(F.array("u", "v")).alias("name")))
     left = sets.select(F.col("name").alias("u"), F.col("shingles").alias("a"))
     right = sets.select(F.col("name").alias("v"), F.col("shingles").alias("b"))
@@ -211,10 +227,10 @@ def _may_be_similar(percent: int) -> str:
 
 
 def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The distinct ``pairs`` (u, v) whose sketches allow that they are similar."""
+    """Those of the ``pairs`` (u, v) whose sketches allow that they are similar."""
     left = sketches.withColumnRenamed("name", "u")
     right = sketches.select(F.col("name").alias("v"), *[F.col(c).alias(f"_{c}") for c in ("size", *SKETCH)])
-    return pairs.join(left, "u").join(right, "v").where(_may_be_similar(percent)).select("u", "v").distinct()
+    return pairs.join(left, "u").join(right, "v").where(_may_be_similar(percent)).select("u", "v")
 
 
 def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -275,54 +291,49 @@ def _rare(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``members`` by rare shingles whose signature has a counterpart in another group."""
-    members, ends = _grouped(members, groups), []
-    for side in ("rank < 0", "rank >= 0"):
-        of = F.when(F.expr(side), F.col("component"))
-        ends += [F.min(of).alias(f"least{len(ends)}"), F.max(of).alias(f"most{len(ends)}")]
-    other = "CASE WHEN rank < 0 THEN component <> least2 OR component <> most2 ELSE component <> least0 OR component <> most0 END"
-    return members.join(members.groupBy("signature").agg(*ends), "signature").where(other).select("signature", "name", "rank", "component")
-
-
-def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` by rare shingles whose signature has a counterpart in another group, with the largest
+    group (``main``) under their signature and whether it has ``many`` pairs of sets from two groups."""
+    members = _grouped(members.select("signature", "name", "rank"), groups)
+    sides = members.groupBy("signature", "component").agg(F.count_if(F.expr("rank < 0")).alias("l"), F.count_if(F.expr("rank >= 0")).alias("s"))
+    pairs = F.sum("l") * F.sum("s") - F.sum(F.expr("l * s"))
+    apart = sides.groupBy("signature").agg(pairs.alias("pairs"), F.sum(F.expr("l + s")).alias("sets"),
+                                           F.max(F.struct(F.expr("l + s"), "component"))["component"].alias("main"))
+    apart = apart.where("pairs > 0").select("signature", "main", F.expr(f"pairs > {FEW} * sets").alias("many"))
+    return members.join(apart, "signature")
+
+
+def _groups(candidates: DataFrame, sketches: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The groups of sets connected by similarity: ``node`` and ``component`` of every set that has a
-    similar one. ``members`` lists sets (``name``) under the signatures that they share."""
-    sketches = sets.select("name", "size", *SKETCH).checkpoint()
+    similar one. ``candidates`` are pairs of sets by signature, ``sets`` gives the sets with some names."""
     sketches = F.broadcast(sketches) if sketches.count() <= SENT // 10 else sketches  # of 80 bytes each
-
-    def joined(groups: DataFrame | None, pairs: DataFrame) -> DataFrame:
-        new = _similar(_near(pairs, sketches, percent), sets, percent)
-        if groups is None:
-            return connected_components(new)
-        new = new.checkpoint()
-        # Groups found before are one step deep, so joining them takes few steps.
-        return groups if new.isEmpty() else connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(new))
-
-    least = members.groupBy("signature").agg(F.min("name").alias("u"))
-    groups = joined(None, members.join(least, "signature").where("name <> u").select("u", F.col("name").alias("v")).distinct())
-    members = _grouped(members, groups)
-    several = members.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    members = members.join(several.select("signature", "n"), "signature").checkpoint()
-
-    few = members.where(F.col("n") <= FEW)
-    other = few.select("signature", F.col("name").alias("v"), F.col("component").alias("group"))
-    pairs = few.join(other, "signature").where("name < v AND component <> group").select(F.col("name").alias("u"), "v")
-    groups = joined(groups, pairs)
-
-    many = _only(sets, members.where(F.col("n") > FEW).select("name"))
-    members, pivots = _unsettled(_rare(many, percent).checkpoint(), groups).checkpoint(), 1
+    near = _near(candidates.where("u < v").select("u", "v").distinct(), sketches, percent).checkpoint()
+    crowds = candidates.where("crowd").select("signature", F.col("v").alias("name"))
+    sets = sets(near.select(F.explode(F.array("u", "v")).alias("name")).union(crowds.select("name"))).checkpoint()
+    groups = connected_components(_similar(near, sets, percent))
+
+    several = _grouped(crowds, groups).groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    many = _only(sets, crowds.join(several, "signature", "left_semi").select("name"))
+    members, pivots = _unsettled(_rare(many, percent), groups).checkpoint(), 1
     while not members.isEmpty():
-        # Every signature compares some of its smaller sets, first those with the fewest rare shingles,
-        # with all larger ones outside their group, and is done with these.
-        slot = F.pmod(F.xxhash64("name", F.lit(pivots)), F.lit(pivots)).alias("slot")
-        chosen = members.where("rank >= 0").groupBy("signature", slot).agg(F.min(F.struct("rank", "name", "component")).alias("p"))
-        chosen = chosen.select("signature", F.col("p.name").alias("other"), F.col("p.component").alias("group")).checkpoint()
-        pairs = members.where("rank < 0").join(chosen, "signature").where("component <> group").select(
-            F.least("name", "other").alias("u"), F.greatest("name", "other").alias("v"))
-        groups = joined(groups, pairs)
-        done = chosen.select("signature", F.col("other").alias("name"), F.lit(True).alias("done"))
-        members = members.join(done, ["signature", "name"], "left").where("rank < 0 OR done IS NULL").drop("done")
-        members, pivots = _unsettled(members, groups).checkpoint(), 4 * pivots
+        # Every signature compares its smaller sets with the larger ones in other groups: all if these are few
+        # pairs, else some of them, first those with the fewest rare shingles, and is done with these.
+        slot = F.expr(f"IF(many, pmod(xxhash64(name, {pivots}), {pivots}), name)").alias("slot")
+        chosen = members.where("rank >= 0").groupBy("signature", "main", slot).agg(F.min(F.struct("rank", "name", "component")).alias("p"))
+        chosen = chosen.select("signature", F.col("p.name").alias("other"), F.col("p.component").alias("group"),
+                               F.expr("p.component = main").alias("in_main")).checkpoint()
+        # Two sets of the largest group never meet.
+        larger = members.where("rank < 0").withColumn("in_main", F.explode(F.expr("IF(component = main, array(false), array(false, true))")))
+        pairs = larger.join(chosen, ["signature", "in_main"]).where("component <> group").select(
+            F.least("name", "other").alias("u"), F.greatest("name", "other").alias("v")).distinct()
+        new = _similar(_near(pairs, sketches, percent).checkpoint(), sets, percent).checkpoint()
+        if not new.isEmpty():
+            # Groups found before are one step deep, so joining them takes few steps.
+            groups = connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(new))
+        members = members.where("many")
+        if not members.isEmpty():
+            done = chosen.select("signature", F.col("other").alias("name"), F.lit(True).alias("done"))
+            members = members.join(done, ["signature", "name"], "left").where("rank < 0 OR done IS NULL")
+            members, pivots = _unsettled(members, groups).checkpoint(), 4 * pivots
     return groups
 
 
@@ -337,21 +348,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     path = f"{checkpoint_root(spark)}/shingle-sets-{uuid.uuid4().hex}"
-    docs.mapInArrow(_signed(width, percent), f"doc_id {id_type}, n_shingles long, name long, signatures array<long>").write.parquet(path)
+    sketch = ", ".join(f"{c} long" for c in SKETCH)
+    docs.mapInArrow(_signed(width, percent), f"doc_id {id_type}, n_shingles long, name long, signatures array<long>, {sketch}").write.parquet(path)
     signed = spark.read.parquet(path)
     names = signed.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("first_id")).checkpoint()
 
-    # Ranges of signature and name divide even a signature that very many sets share.
     listed = signed.select(F.explode("signatures").alias("signature"), "name")
-    members = (listed.repartitionByRange("signature", "name").sortWithinPartitions("signature", "name")
-               .mapInArrow(_neighbours, "signature long, name long").distinct().checkpoint())
-    shared = members.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a < b")
-    members = members.join(shared, "signature", "left_semi").checkpoint()
-
-    wanted = members.select("name").distinct().join(names, "name").select(F.col("first_id").alias("doc_id"))
-    sets = (_only(docs, wanted).mapInArrow(_whole_sets(width), "name long, shingles array<long>, size long, " + ", ".join(f"{c} long" for c in SKETCH))
-            .checkpoint())
-    groups = _groups(members, sets, percent).withColumnRenamed("node", "name")
+    candidates = (listed.repartition("signature").sortWithinPartitions("signature", "name")
+                  .mapInArrow(_candidates, "signature long, u long, v long, crowd boolean").checkpoint())
+    sketches = _only(signed.select("name", F.col("n_shingles").alias("size"), *SKETCH), candidates.select(F.explode(F.array("u", "v")).alias("name")))
+
+    def sets(wanted: DataFrame) -> DataFrame:
+        ids = names.join(wanted.distinct(), "name", "left_semi").select(F.col("first_id").alias("doc_id"))
+        return _only(docs, ids).mapInArrow(_whole_sets(width), "name long, shingles array<long>, size long")
+
+    groups = _groups(candidates, sketches.dropDuplicates(["name"]).checkpoint(), sets, percent).withColumnRenamed("node", "name")
     grouped = names.join(groups, "name", "left").withColumn("component", F.coalesce("component", "name"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = grouped.join(least, "component").select("name", "component_id")
