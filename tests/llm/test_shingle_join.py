@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from catalogsync.llm import shingle_join
@@ -81,6 +82,14 @@ def test_many_changed_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 40 * len(rows)
 
 
+def test_crowded_signatures_pair_one_set_with_all():
+    crowd = range(shingle_join.FEW + 4)
+    rows = [(1, 5), (2, 3), (2, 3), (2, 4), (2, 6), *((3, n) for n in crowd), (4, 1), (4, 2)]
+    batches = [pa.RecordBatch.from_pylist([{"signature": s, "name": n} for s, n in rows[i:i + 3]]) for i in range(0, len(rows), 3)]
+    found = sorted(tuple(r.values()) for b in shingle_join._candidates(iter(batches)) for r in b.to_pylist())
+    assert found == [(2, 3, 4, False), (2, 3, 6, False), (2, 4, 6, False), *((3, 0, n, True) for n in crowd), (4, 1, 2, False)]
+
+
 def test_rows_without_id_and_empty_tables(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(None, text, "", 0, 0), (7, text, "", 0, 0), (7, text, "", 0, 0), (None, "x", "", 0, 0),
